@@ -23,7 +23,7 @@ whole gated match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from arenaflow.functions.stats import creep_score, damage_per_minute, kda
@@ -45,9 +45,18 @@ _COPY_FIELDS = ["game_id", "game_created_at", "game_duration_seconds", "game_mod
                 "game_type", "game_version", "queue_id", "game_date"]
 
 
-def usable_documents(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parsed documents whose trimmed id is non-empty, with ``match_id`` = that id."""
+def usable_documents(payloads: DataFrame, keep: list[str] | None = None,
+                     observation: Observation | None = None) -> DataFrame:
+    """Parsed documents whose trimmed id is non-empty, with ``match_id`` = that id.
+
+    With ``observation``, the raw document count and the total number of
+    player entries (0 for invalid bodies) are observed on the parse itself,
+    before any filter, at no extra pass."""
     docs = match_documents(payloads, keep=keep)
+    if observation is not None:
+        docs = docs.observe(
+            observation, F.count(F.lit(1)).alias("raw_matches"),
+            F.coalesce(F.sum("participant_entries"), F.lit(0)).alias("raw_participants"))
     return docs.filter(present("doc_id")).withColumnRenamed("doc_id", "match_id")
 
 
@@ -68,7 +77,7 @@ def gate_keeps(mode: Column, valid_players: Column,
     return other_mode | F.coalesce(valid_players == roster_size, F.lit(False))
 
 
-def copy_fields(docs_alias: str | None = None) -> Column:
+def copy_fields() -> Column:
     """The match fields of one document copy as a struct, NULL unless its
     duration is above 0 (the duration filter)."""
     return F.when(F.col("game_duration") > 0, F.struct(
@@ -77,22 +86,43 @@ def copy_fields(docs_alias: str | None = None) -> Column:
         F.col("game_type"), F.col("game_version"), F.col("queue_id"), F.col("game_date")))
 
 
+DOCUMENT_COLUMNS = ["match_id", "game_date", "game_version", "game_duration", "copy",
+                    "participants"]
+
+
+def silver_documents(payloads: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The projection of each usable document that silver needs: its id, its own
+    date, version and duration, its match fields (``copy``) and typed players.
+
+    This is what the silver shuffle carries; it can also be stored, so that an
+    incremental refresh recomputes a match from all of its copies without
+    parsing old bodies again."""
+    return usable_documents(payloads, observation=observation).select(
+        "match_id", "game_date", "game_version", "game_duration",
+        copy_fields().alias("copy"), "participants")
+
+
 def match_stream(payloads: DataFrame, gated_mode: str = GATED_MODE,
-                 roster_size: int = ROSTER_SIZE) -> DataFrame:
+                 roster_size: int = ROSTER_SIZE,
+                 observation: Observation | None = None) -> DataFrame:
+    """The decided stream (see :func:`decide`) of landed payload rows."""
+    return decide(silver_documents(payloads, observation), gated_mode, roster_size)
+
+
+def decide(documents: DataFrame, gated_mode: str = GATED_MODE,
+           roster_size: int = ROSTER_SIZE) -> DataFrame:
     """One row per player entry of every usable document copy, partitioned by
     match id, with the silver decisions attached.
 
-    Columns: ``match_id``, ``entry_index``, the copy's own ``game_date``,
-    ``game_version`` and ``game_duration``, the typed player fields,
-    ``valid`` (row checks), ``is_player`` (valid and the dedupe survivor),
-    ``match`` (struct of the surviving copy's match fields, NULL when no copy
-    passes the duration filter), ``valid_players``, ``kept`` (the match is
-    accepted) and ``is_match_row`` (exactly one row per match id).
+    Input: rows shaped like :func:`silver_documents`. Columns: ``match_id``,
+    ``entry_index``, the copy's own ``game_date``, ``game_version`` and
+    ``game_duration``, the typed player fields, ``valid`` (row checks),
+    ``is_player`` (valid and the dedupe survivor), ``match`` (struct of the
+    surviving copy's match fields, NULL when no copy passes the duration
+    filter), ``valid_players``, ``kept`` (the match is accepted) and
+    ``is_match_row`` (exactly one row per match id).
     """
-    docs = usable_documents(payloads).select(
-        "match_id", "game_date", "game_version", "game_duration",
-        copy_fields().alias("copy"), "participants",
-    ).repartition("match_id")
+    docs = documents.select(*DOCUMENT_COLUMNS).repartition("match_id")
     entries = docs.select(
         "match_id", "game_date", "game_version", "game_duration", "copy",
         F.posexplode_outer("participants").alias("entry_index", "p"),
