@@ -47,8 +47,12 @@ class IngestionError(RuntimeError):
     """A run stops: a bad cohort entry, an unknown player or a missing body."""
 
 
-def _maybe_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
-    return F.broadcast(df) if row_bound <= BROADCAST_ROW_BOUND else df
+def _maybe_broadcast(df: DataFrame, row_bound: int | None) -> DataFrame:
+    """Broadcast ``df`` only when its row count has a known bound below the limit;
+    ``None`` means the size is not bounded and Spark picks the join."""
+    if row_bound is not None and row_bound <= BROADCAST_ROW_BOUND:
+        return F.broadcast(df)
+    return df
 
 
 def select_cohort(ladder: DataFrame, params: CohortParams = CohortParams()) -> DataFrame:
@@ -159,11 +163,12 @@ def stored_ids(payloads: DataFrame, before: str) -> DataFrame:
 
 
 def split_new(candidates: DataFrame, store_ids: DataFrame,
-              row_bound: int = BROADCAST_ROW_BOUND) -> tuple[DataFrame, DataFrame]:
+              row_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(new, skipped)``: candidate ids not yet stored, and those already stored.
 
-    The store is semi-joined with the broadcast candidates, so only matching
-    store keys leave their partitions.
+    With a known ``row_bound`` on the candidates they are broadcast and the
+    store is semi-joined against them, so only matching store keys leave
+    their partitions.
     """
     keys = _maybe_broadcast(candidates.select("match_id"), row_bound)
     hits = store_ids.join(keys, "match_id", "left_semi").distinct()
@@ -173,7 +178,7 @@ def split_new(candidates: DataFrame, store_ids: DataFrame,
 
 
 def new_match_ids(candidates: DataFrame, store_ids: DataFrame,
-                  row_bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
+                  row_bound: int | None = None) -> DataFrame:
     """Candidate ids (match_id, first_seen) that are not stored yet."""
     return split_new(candidates, store_ids, row_bound)[0].select("match_id", "first_seen")
 
@@ -186,7 +191,7 @@ def earliest_rows(payloads: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def attach_payloads(new_ids: DataFrame, payloads: DataFrame,
-                    row_bound: int = BROADCAST_ROW_BOUND) -> DataFrame:
+                    row_bound: int | None = None) -> DataFrame:
     """Each id with the body of its earliest-landed row, unchanged.
 
     Returns ``match_id, first_seen, payload, run_id, landed_at, found``;

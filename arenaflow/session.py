@@ -2,12 +2,14 @@
 
 Jobs that write intermediate or demonstration output put it under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), in a fresh,
-uniquely named subfolder per run; they never fall back to a machine-local
-temporary folder.
+uniquely named subfolder per run. On a cluster that setting is required; only
+a local-mode session, where the machine's disk is the whole cluster's storage,
+gets a fresh temporary folder when none is named.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,9 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder the "
-            "executors can reach before running jobs that write scratch output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder the "
+                "executors can reach before running jobs that write scratch output")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
