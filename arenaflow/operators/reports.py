@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from arenaflow.functions import keys
 from arenaflow.functions.ratios import rounded_ratio
 from arenaflow.functions.values import is_blank, present
-from arenaflow.sources.payloads import match_documents, parsed_document
+from arenaflow.sources.payloads import match_documents, with_document
 
 # The smallest schema that still makes the parser read a whole body; used when
 # only validity matters.
@@ -31,10 +31,11 @@ def landing_keys(payloads: DataFrame) -> DataFrame:
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
     """Rows whose body is empty or not one complete JSON object, with its length
     and whether another row of the same id holds a valid body."""
-    checked = payloads.select(
+    checked = with_document(payloads.select("match_id", "run_id", "landed_at", "payload"),
+                            schema=_VALIDITY_SCHEMA).select(
         "match_id", "run_id", "landed_at",
         F.char_length("payload").cast("int").alias("body_length"),
-        parsed_document(F.col("payload"), _VALIDITY_SCHEMA).isNotNull().alias("valid"))
+        F.col("parsed").alias("valid"))
     same_id = Window.partitionBy("match_id")
     return (checked.withColumn("has_valid_copy", F.max("valid").over(same_id))
             .filter(~F.col("valid"))

@@ -23,23 +23,50 @@ def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
-def parsed_document(body: Column, schema: T.StructType = SILVER_DOCUMENT_SCHEMA) -> Column:
-    """The body as a document struct, or NULL when it is not one valid JSON object."""
-    doc = F.from_json(body, _with_corrupt_field(schema),
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def _parse(body: Column, schema: T.StructType) -> Column:
+    return F.from_json(body, _with_corrupt_field(schema),
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def _valid(body: Column, raw: Column) -> Column:
     # The JSON reader stops after the first complete value; text after the
     # closing brace makes the body invalid too.
     ends_cleanly = body.rlike(r"\}\s*$")
-    ok = (body.isNotNull() & (body != "") & doc.isNotNull() & doc[CORRUPT].isNull()
-          & ends_cleanly)
-    return F.when(ok, doc.dropFields(CORRUPT))
+    return (body.isNotNull() & (body != "") & raw.isNotNull() & raw[CORRUPT].isNull()
+            & ends_cleanly)
+
+
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread rows over all cores before the CPU-heavy parse when the input has
+    fewer splits than the cluster has cores.
+
+    A bronze table of many files already has more splits than cores and is
+    left alone; only an input of a few large row groups (which Parquet cannot
+    split further) pays one round-robin shuffle of its bodies."""
+    if payloads.isStreaming:
+        return payloads
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
 
 
 def with_document(payloads: DataFrame, body: str = "payload",
                   schema: T.StructType = SILVER_DOCUMENT_SCHEMA) -> DataFrame:
-    """Add ``doc`` (the parsed struct, NULL when invalid) and ``parsed``."""
-    return (payloads
-            .withColumn("doc", parsed_document(F.col(body), schema))
+    """Add ``doc`` (the parsed struct, NULL when invalid) and ``parsed``.
+
+    The parse is the costliest step of every job. It runs inside a one-element
+    generator: the optimizer pushes later filters on document fields below
+    plain projections by copying the expression, which would parse a body
+    once per reference, but it cannot push them below a generator. Each body
+    is therefore parsed exactly once."""
+    spread = spread_for_parsing(payloads)
+    raw = spread.select(*spread.columns,
+                        F.explode(F.array(_parse(F.col(body), schema))).alias("_raw"))
+    return (raw
+            .withColumn("doc", F.when(_valid(F.col(body), F.col("_raw")),
+                                      F.col("_raw").dropFields(CORRUPT)))
+            .drop("_raw")
             .withColumn("parsed", F.col("doc").isNotNull()))
 
 
