@@ -97,9 +97,20 @@ def silver_documents(payloads: DataFrame, observation: Observation | None = None
     This is what the silver shuffle carries; it can also be stored, so that an
     incremental refresh recomputes a match from all of its copies without
     parsing old bodies again."""
-    return usable_documents(payloads, observation=observation).select(
-        "match_id", "game_date", "game_version", "game_duration",
-        copy_fields().alias("copy"), "participants")
+    return _project_usable(usable_documents(payloads, observation=observation))
+
+
+def silver_documents_of_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`silver_documents` of rows already parsed by ``match_documents``."""
+    usable = parsed.filter(present("doc_id")).select(
+        F.col("doc_id").alias("match_id"), "game_date", "game_version", "game_duration",
+        "game_id", "game_created_at", "game_mode", "game_type", "queue_id", "participants")
+    return _project_usable(usable)
+
+
+def _project_usable(usable: DataFrame) -> DataFrame:
+    return usable.select("match_id", "game_date", "game_version", "game_duration",
+                         copy_fields().alias("copy"), "participants")
 
 
 def match_stream(payloads: DataFrame, gated_mode: str = GATED_MODE,
@@ -132,13 +143,15 @@ def decide(documents: DataFrame, gated_mode: str = GATED_MODE,
         *[F.col("p")[f].alias(f) for f in PLAYER_FIELDS],
     )
     rest = [c for c in PLAYER_FIELDS if c not in ("participant_id", "puuid")]
-    seat = Window.partitionBy("match_id", "participant_id").orderBy(
-        F.col("valid").desc(), F.col("puuid").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in rest + ["game_date", "game_version",
-                                                     "game_duration", "entry_index"]])
-    whole = Window.partitionBy("match_id")
-    ordered = whole.orderBy(F.col("valid").desc(), F.col("entry_index").asc_nulls_last(),
-                            F.col("participant_id").asc_nulls_last())
+    seat_order = [F.col("valid").desc(), F.col("puuid").asc_nulls_last(),
+                  *[F.col(c).asc_nulls_last() for c in rest + ["game_date", "game_version",
+                                                               "game_duration", "entry_index"]]]
+    seat = Window.partitionBy("match_id", "participant_id").orderBy(*seat_order)
+    # Same sort as the seat window (partition keys sort ascending, NULLs first),
+    # so the per-match values and the representative row cost no second sort.
+    ordered = Window.partitionBy("match_id").orderBy(
+        F.col("participant_id").asc_nulls_first(), *seat_order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_seat = entries.withColumn(
         "is_player", F.col("valid") & (F.row_number().over(seat) == 1))
     decided = (with_seat

@@ -80,7 +80,12 @@ def late_arrivals(matches: DataFrame, payloads: DataFrame, hours: int = 72) -> D
 def rejected_participants(payloads: DataFrame) -> DataFrame:
     """Player entries of every document that fail the row checks, with the first
     reason that applies. A narrow operation: no shuffle."""
-    docs = match_documents(payloads, keep=["match_id", "run_id"])
+    return rejected_of_parsed(match_documents(payloads, keep=["match_id", "run_id"]))
+
+
+def rejected_of_parsed(docs: DataFrame) -> DataFrame:
+    """:func:`rejected_participants` of rows parsed by ``match_documents`` that
+    kept the source ``match_id`` and ``run_id``."""
     entries = docs.select(
         F.col("match_id").alias("source_match_id"), "run_id",
         F.col("doc_id").alias("doc_match_id"),

@@ -1,8 +1,9 @@
 """The bronze-to-silver job: build, guard, write and report.
 
-The match stream (see ``operators.cleaning``) is persisted once, so the two
-table writes and the counters reuse one parse and one shuffle of the
-bodies. Raw counts are taken with ``observe`` on the scan itself.
+The bodies are parsed once and the parsed documents persisted; the raw
+counters, the quarantine of rejected entries and the match stream (see
+``operators.cleaning``) all read them. The stream is persisted too, so the
+two table writes and the silver counters share one shuffle.
 
 Both tables are written before either is published. In mode ``error`` both
 destinations are checked first and a failed second write removes the first
@@ -17,13 +18,14 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.operators import cleaning, quality, reports
 from arenaflow.schemas import MATCH_COLUMNS, PARTICIPANT_COLUMNS
 from arenaflow.sinks.parquet import DestinationExists, write_partitioned_parquet
 from arenaflow.sources.partitioned import fs_exists
+from arenaflow.sources.payloads import match_documents
 
 COUNTER_COLUMNS = ["raw_matches", "raw_participants", "rejected_participants",
                    "rejected_matches", "silver_matches", "silver_participants"]
@@ -52,14 +54,6 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def build_counted(payloads: DataFrame) -> tuple[DataFrame, Observation]:
-    """The persisted match stream and an observation of the raw counts, taken
-    on the same parse."""
-    raw = Observation("raw_documents")
-    stream = cleaning.match_stream(payloads, observation=raw)
-    return stream.persist(StorageLevel.MEMORY_AND_DISK), raw
-
-
 def stream_counters(stream: DataFrame) -> tuple[int, int, int, int]:
     """(candidate players, candidate matches, silver matches, silver players) in
     one aggregation over the persisted stream."""
@@ -89,12 +83,15 @@ def bronze_to_silver(spark: SparkSession, payloads: DataFrame, matches_path: str
         for path in (matches_path, participants_path):
             if fs_exists(spark, path):
                 raise DestinationExists(f"destination already exists: {path}")
-    stream, raw = build_counted(payloads)
+    parsed = match_documents(payloads, keep=["match_id", "run_id"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    stream = cleaning.decide(cleaning.silver_documents_of_parsed(parsed)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
+        raw = parsed.agg(F.count(F.lit(1)).alias("n"),
+                         F.coalesce(F.sum("participant_entries"), F.lit(0)).alias("e")).first()
+        raw_matches, raw_players = int(raw.n), int(raw.e)
         cand_players, cand_matches, n_matches, n_players = stream_counters(stream)
-        observed = raw.get
-        raw_matches = int(observed["raw_matches"])
-        raw_players = int(observed["raw_participants"])
         matches = cleaning.matches_of(stream)
         participants = cleaning.participants_of(stream)
         if n_matches == 0:
@@ -123,14 +120,14 @@ def bronze_to_silver(spark: SparkSession, payloads: DataFrame, matches_path: str
                     if fs_exists(spark, path):
                         _remove_own(spark, path)
         if quarantine_path:
-            (reports.rejected_participants(payloads).write.mode("overwrite")
-             .parquet(quarantine_path))
+            reports.rejected_of_parsed(parsed).write.mode("overwrite").parquet(quarantine_path)
         return SilverRun(raw_matches=raw_matches, raw_participants=raw_players,
                          rejected_participants=raw_players - cand_players,
                          rejected_matches=cand_matches - n_matches,
                          silver_matches=n_matches, silver_participants=n_players)
     finally:
         stream.unpersist()
+        parsed.unpersist()
 
 
 def counters_frame(spark: SparkSession, run: SilverRun) -> DataFrame:

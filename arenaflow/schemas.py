@@ -50,7 +50,7 @@ _TEAM = T.StructType([
 
 def document_schema(participant_fields: list[str] | None = None,
                     info_fields: list[str] | None = None,
-                    with_teams: bool = True) -> T.StructType:
+                    with_teams: bool = True, full_metadata: bool = True) -> T.StructType:
     """Schema of one match document.
 
     Without arguments this is the whole document. Jobs that read only a few
@@ -62,12 +62,12 @@ def document_schema(participant_fields: list[str] | None = None,
     info.append(T.StructField("participants", T.ArrayType(_text_struct(pf))))
     if with_teams:
         info.append(T.StructField("teams", T.ArrayType(_TEAM)))
+    metadata = [T.StructField("dataVersion", S), T.StructField("matchId", S),
+                T.StructField("participants", T.ArrayType(S))]
+    if not full_metadata:
+        metadata = [T.StructField("matchId", S)]
     return T.StructType([
-        T.StructField("metadata", T.StructType([
-            T.StructField("dataVersion", S),
-            T.StructField("matchId", S),
-            T.StructField("participants", T.ArrayType(S)),
-        ])),
+        T.StructField("metadata", T.StructType(metadata)),
         T.StructField("info", T.StructType(info)),
     ])
 
@@ -86,7 +86,7 @@ SILVER_INFO_FIELDS = [
     "gameVersion", "queueId",
 ]
 SILVER_DOCUMENT_SCHEMA = document_schema(SILVER_PARTICIPANT_FIELDS, SILVER_INFO_FIELDS,
-                                         with_teams=False)
+                                         with_teams=False, full_metadata=False)
 
 MATCH_COLUMNS = [
     "match_id", "game_id", "game_created_at", "game_duration_seconds", "game_mode",
