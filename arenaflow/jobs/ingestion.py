@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.operators import ingest
 from arenaflow.operators.ingest import CohortParams
+from arenaflow.session import ensure_checkpoint_dir
 from arenaflow.sources import tables
 
 PARAMS = CohortParams()
@@ -48,6 +49,13 @@ def _references(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return cohort, ingest.union_match_references(cohort, refs, PARAMS)
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Fix a small, parameter-bounded frame that later steps read more than once,
+    so the match-list table is scanned once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def union_match_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cohort's match references together, duplicates kept."""
     return _references(spark, tables_dir)[1]
@@ -65,15 +73,15 @@ def _store_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cohort ids not stored before the run start."""
-    unique = distinct_match_ids(spark, tables_dir)
+    unique = _fixed(distinct_match_ids(spark, tables_dir))
     return ingest.new_match_ids(unique, _store_ids(spark, tables_dir), PARAMS.candidate_bound)
 
 
 def attach_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest-landed body of each new id; fails when one has no body."""
-    new = new_match_ids(spark, tables_dir)
-    attached = ingest.attach_payloads(new, tables.payloads(spark, tables_dir),
-                                      PARAMS.candidate_bound)
+    new = _fixed(new_match_ids(spark, tables_dir))
+    attached = _fixed(ingest.attach_payloads(new, tables.payloads(spark, tables_dir),
+                                             PARAMS.candidate_bound))
     ingest.require_payloads(attached)
     return attached.select("match_id", "first_seen", "payload")
 
@@ -81,7 +89,8 @@ def attach_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingestion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players, references, unique, new and skipped matches of one cohort run."""
     cohort, refs = _references(spark, tables_dir)
-    unique = ingest.distinct_match_ids(refs)
+    cohort, refs = _fixed(cohort), _fixed(refs)
+    unique = _fixed(ingest.distinct_match_ids(refs))
     new = ingest.new_match_ids(unique, _store_ids(spark, tables_dir), PARAMS.candidate_bound)
     return ingest.ingestion_counts(cohort, refs, unique, new)
 

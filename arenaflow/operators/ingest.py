@@ -24,6 +24,10 @@ from arenaflow.functions.values import is_blank
 
 # Frames whose row count is bounded by parameters below this are broadcast.
 BROADCAST_ROW_BOUND = 1_000_000
+# Id sets bounded below this become a literal IN filter that reaches the
+# Parquet scan, so row groups whose match_id range holds none of them are
+# skipped instead of read.
+PUSHED_IDS_BOUND = 10_000
 
 
 @dataclass(frozen=True)
@@ -162,16 +166,29 @@ def stored_ids(payloads: DataFrame, before: str) -> DataFrame:
     return payloads.filter(F.col("landed_at") < utc_instant(before)).select("match_id")
 
 
+def restrict_to_ids(rows: DataFrame, ids: DataFrame, row_bound: int | None,
+                    key: str = "match_id") -> DataFrame:
+    """Rows whose ``key`` is one of ``ids``.
+
+    With a small known bound the ids are collected (at most ``row_bound``
+    values) and pushed to the scan as an IN filter; otherwise a semi join,
+    with the ids broadcast when their bound allows."""
+    if row_bound is not None and row_bound <= PUSHED_IDS_BOUND:
+        values = [r[0] for r in ids.select(key).distinct().limit(row_bound + 1).collect()]
+        if len(values) <= row_bound:
+            return rows.filter(F.col(key).isin(values)) if values else rows.limit(0)
+    return rows.join(_maybe_broadcast(ids.select(key).distinct(), row_bound), key, "left_semi")
+
+
 def split_new(candidates: DataFrame, store_ids: DataFrame,
               row_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(new, skipped)``: candidate ids not yet stored, and those already stored.
 
-    With a known ``row_bound`` on the candidates they are broadcast and the
-    store is semi-joined against them, so only matching store keys leave
-    their partitions.
+    With a known ``row_bound`` on the candidates the store is restricted to
+    them at the scan (see :func:`restrict_to_ids`), so only matching store
+    keys are read.
     """
-    keys = _maybe_broadcast(candidates.select("match_id"), row_bound)
-    hits = store_ids.join(keys, "match_id", "left_semi").distinct()
+    hits = restrict_to_ids(store_ids, candidates, row_bound).distinct()
     new = candidates.join(hits, "match_id", "left_anti")
     skipped = candidates.join(hits, "match_id", "left_semi")
     return new, skipped
@@ -197,9 +214,8 @@ def attach_payloads(new_ids: DataFrame, payloads: DataFrame,
     Returns ``match_id, first_seen, payload, run_id, landed_at, found``;
     ``found`` is false for an id without any row (see :func:`require_payloads`).
     """
-    keys = _maybe_broadcast(new_ids.select("match_id"), row_bound)
-    rows = payloads.select("match_id", "payload", "run_id", "landed_at") \
-        .join(keys, "match_id", "left_semi")
+    rows = restrict_to_ids(payloads.select("match_id", "payload", "run_id", "landed_at"),
+                           new_ids, row_bound)
     first = earliest_rows(rows, ["match_id", "payload", "run_id", "landed_at"]) \
         .withColumn("found", F.lit(True))
     return new_ids.join(first, "match_id", "left").withColumn(

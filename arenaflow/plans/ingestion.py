@@ -41,10 +41,11 @@ def discover_new(ladder: DataFrame, refs: DataFrame, store: DataFrame | None,
     """``(unique, new, skipped)`` ids of one cohort against the store's ids.
 
     Fails before anything is fetched when a cohort entry has no puuid."""
-    cohort = ingest.select_cohort(ladder, params)
+    ensure_checkpoint_dir(ladder.sparkSession)
+    cohort = ingest.select_cohort(ladder, params).checkpoint(eager=True)
     ingest.require_cohort_keys(cohort)
     references = ingest.union_match_references(cohort, refs, params)
-    unique = ingest.distinct_match_ids(references)
+    unique = ingest.distinct_match_ids(references).checkpoint(eager=True)
     if store is None:
         empty = unique.limit(0)
         return unique, unique, empty
@@ -79,7 +80,6 @@ def ingest_cohort(spark: SparkSession, ladder: DataFrame, refs: DataFrame,
     ensure_checkpoint_dir(spark)
     store = landing.read_store(spark, run.store_path)
     unique, new, _ = discover_new(ladder, refs, store, params)
-    unique = unique.checkpoint(eager=True)
     new = new.checkpoint(eager=True)
     attached = ingest.attach_payloads(new, payloads, params.candidate_bound)
     ingest.require_payloads(attached)
@@ -124,12 +124,12 @@ def ingest_players(spark: SparkSession, accounts: DataFrame, refs: DataFrame,
     ensure_checkpoint_dir(spark)
     listed = listed.checkpoint(eager=True)
     ids = listed.select("match_id").distinct()
-    bodies = ingest.earliest_rows(
+    # the existence check reads only the id column; the bodies are read once, to land
+    missing = ids.join(payloads.select("match_id"), "match_id", "left_anti")
+    ingest.require_payloads(missing.withColumn("found", F.lit(False)))
+    attached = ingest.earliest_rows(
         payloads.select("match_id", "payload", "run_id", "landed_at")
         .join(ids, "match_id", "left_semi"), ["match_id", "payload"])
-    attached = ids.join(bodies, "match_id", "left").withColumn(
-        "found", F.col("payload").isNotNull())
-    ingest.require_payloads(attached)
     day = F.to_date(F.lit(ingest_date))
     landing.land_by_run(attached.select("match_id", "payload", day.alias("ingest_date"),
                                         F.lit(run_id).alias("run_id")), root)
