@@ -1,19 +1,19 @@
 """Bronze to silver: flatten, validate and deduplicate match documents.
 
-Plan shape. Payloads are scanned and parsed once. Documents with a usable id
-are shuffled once, hash-partitioned by their trimmed match id, and exploded
-into one row per player entry (a document without players keeps one row).
-Everything after that is keyed by the match id, so it runs as window
-functions inside that one partitioning, with no further exchange and no
-second scan of the bodies:
-
-* player dedupe over ``(match_id, participant_id)``;
-* per match: the surviving copy of the match fields, the count of valid
-  players and the gate decision.
-
-Both silver tables are filters of that one stream (:func:`match_stream`).
-The shuffle carries only the projected fields, never the raw body. The
-number of rows per match is bounded by its copies times its roster.
+Plan shape. Payloads are scanned and parsed once. Each usable document copy
+becomes one match row and one row per valid player entry; a single
+aggregation keyed by ``(match_id, kind, participant_id)`` keeps the
+surviving copy of each match and the survivor of each seat. It combines
+map-side, so a match landed any number of times collapses before the shuffle
+(no group of copies ever lands in one task). The roster count and the gate
+are then window functions over at most one row per seat plus one, hash-
+partitioned by match id, and everything downstream keyed by match id (gold's
+distinct matches, lane pairs, joins to match fields) reuses that
+partitioning.
+
+Both silver tables are filters of that one stream (:func:`match_stream`),
+so no query scans the bodies twice. The shuffles carry only projected
+fields, never the raw body.
 
 Order of the rules: row checks first, then dedupe, then the roster count,
 then the gate. An invalid copy of a player never displaces a valid one, a
@@ -120,50 +120,78 @@ def match_stream(payloads: DataFrame, gated_mode: str = GATED_MODE,
     return decide(silver_documents(payloads, observation), gated_mode, roster_size)
 
 
+_SEAT_FIELDS = [c for c in PLAYER_FIELDS if c != "participant_id"]
+
+
+def _seat(p: Column, index: Column) -> Column:
+    """One valid entry as a comparable struct: ordering by it picks the seat
+    survivor (smallest puuid, then every other field, NULLs first)."""
+    return F.struct(*[p[f].alias(f) for f in _SEAT_FIELDS],
+                    F.col("game_date").alias("game_date"),
+                    F.col("game_version").alias("game_version"),
+                    F.col("game_duration").alias("game_duration"),
+                    index.alias("entry_index"))
+
+
 def decide(documents: DataFrame, gated_mode: str = GATED_MODE,
            roster_size: int = ROSTER_SIZE) -> DataFrame:
-    """One row per player entry of every usable document copy, partitioned by
-    match id, with the silver decisions attached.
-
-    Input: rows shaped like :func:`silver_documents`. Columns: ``match_id``,
-    ``entry_index``, the copy's own ``game_date``, ``game_version`` and
-    ``game_duration``, the typed player fields, ``valid`` (row checks),
-    ``is_player`` (valid and the dedupe survivor), ``match`` (struct of the
-    surviving copy's match fields, NULL when no copy passes the duration
-    filter), ``valid_players``, ``kept`` (the match is accepted) and
-    ``is_match_row`` (exactly one row per match id).
+    """The silver decisions for rows shaped like :func:`silver_documents`.
+
+    Each document copy emits one match row (its match fields, NULL unless its
+    duration passes) and one seat row per valid player entry. One aggregation
+    keyed by ``(match_id, kind, participant_id)`` keeps the smallest value of
+    each: the surviving copy of the match and the survivor of each seat. It
+    combines map-side, so any number of copies of one match collapse before
+    the shuffle. The per-match count and gate then run over at most one row
+    per seat plus one, partitioned by match id.
+
+    Columns: ``match_id``, ``is_match_row`` (one per match id), ``is_player``
+    (one per surviving seat), ``match`` (struct of the surviving copy's match
+    fields, NULL when no copy passes the duration filter), ``valid_players``,
+    ``kept``, and for seat rows the typed player fields with the copy's own
+    ``game_date``, ``game_version``, ``game_duration`` and ``entry_index``.
     """
-    docs = documents.select(*DOCUMENT_COLUMNS).repartition("match_id")
-    entries = docs.select(
-        "match_id", "game_date", "game_version", "game_duration", "copy",
-        F.posexplode_outer("participants").alias("entry_index", "p"),
-    ).select(
-        "match_id", "entry_index", "game_date", "game_version", "game_duration", "copy",
-        passes_row_checks(F.col("p")).alias("valid"),
-        *[F.col("p")[f].alias(f) for f in PLAYER_FIELDS],
-    )
-    rest = [c for c in PLAYER_FIELDS if c not in ("participant_id", "puuid")]
-    seat_order = [F.col("valid").desc(), F.col("puuid").asc_nulls_last(),
-                  *[F.col(c).asc_nulls_last() for c in rest + ["game_date", "game_version",
-                                                               "game_duration", "entry_index"]]]
-    seat = Window.partitionBy("match_id", "participant_id").orderBy(*seat_order)
-    # Same sort as the seat window (partition keys sort ascending, NULLs first),
-    # so the per-match values and the representative row cost no second sort.
-    ordered = Window.partitionBy("match_id").orderBy(
-        F.col("participant_id").asc_nulls_first(), *seat_order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_seat = entries.withColumn(
-        "is_player", F.col("valid") & (F.row_number().over(seat) == 1))
-    decided = (with_seat
-               .withColumn("match", F.min("copy").over(whole))
+    docs = documents.select(*DOCUMENT_COLUMNS)
+    copy_type = docs.schema["copy"].dataType
+    seats = F.filter(
+        F.transform("participants", lambda p, i: F.when(
+            passes_row_checks(p),
+            F.struct(p["participant_id"].alias("participant_id"), _seat(p, i).alias("seat")))),
+        lambda e: e.isNotNull())
+    seat_type = docs.select(seats.alias("s")).schema["s"].dataType.elementType
+    seat_value_type = seat_type["seat"].dataType
+    match_row = F.struct(F.lit(0).alias("kind"),
+                         F.lit(None).cast("int").alias("participant_id"),
+                         F.col("copy").alias("copy"),
+                         F.lit(None).cast(seat_value_type).alias("seat"))
+    seat_rows = F.transform(seats, lambda e: F.struct(
+        F.lit(1).alias("kind"), e["participant_id"].alias("participant_id"),
+        F.lit(None).cast(copy_type).alias("copy"), e["seat"].alias("seat")))
+    rows = docs.select("match_id",
+                       F.explode(F.concat(F.array(match_row), seat_rows)).alias("r"))
+    best = rows.groupBy("match_id", F.col("r.kind").alias("kind"),
+                        F.col("r.participant_id").alias("participant_id")).agg(
+        F.min("r.copy").alias("copy"), F.min("r.seat").alias("seat"))
+    per_match = Window.partitionBy("match_id")
+    decided = (best
+               .withColumn("match", F.max("copy").over(per_match))
                .withColumn("valid_players",
-                           F.sum(F.col("is_player").cast("long")).over(whole))
-               .withColumn("is_match_row", F.row_number().over(ordered) == 1))
-    return (decided
-            .withColumn("kept", F.col("match").isNotNull()
-                        & gate_keeps(F.col("match.game_mode"), F.col("valid_players"),
-                                     gated_mode, roster_size))
-            .drop("copy"))
+                           F.sum((F.col("kind") == 1).cast("long")).over(per_match)))
+    return decided.select(
+        "match_id",
+        (F.col("kind") == 0).alias("is_match_row"),
+        (F.col("kind") == 1).alias("is_player"),
+        "match", "valid_players",
+        (F.col("match").isNotNull()
+         & gate_keeps(F.col("match.game_mode"), F.col("valid_players"),
+                      gated_mode, roster_size)).alias("kept"),
+        "participant_id",
+        *[F.col("seat")[f].alias(f) for f in _SEAT_FIELDS],
+        F.col("seat.game_date").alias("game_date"),
+        F.col("seat.game_version").alias("game_version"),
+        F.col("seat.game_duration").alias("game_duration"),
+        F.col("seat.entry_index").alias("entry_index"),
+    )
 
 
 def with_player_stats(players: DataFrame) -> DataFrame:

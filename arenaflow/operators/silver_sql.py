@@ -126,12 +126,12 @@ usable AS (
     {ratio_sql('damage_to_champions * 60', 'game_duration', 2)} AS damage_per_minute
   FROM (
     SELECT *, row_number() OVER (PARTITION BY match_id, participant_id ORDER BY
-      puuid, summoner_name NULLS LAST, team_id NULLS LAST, team_position NULLS LAST,
-      champion_id NULLS LAST, champion_name NULLS LAST, won NULLS LAST, kills NULLS LAST,
-      deaths NULLS LAST, assists NULLS LAST, gold_earned NULLS LAST,
-      lane_minions_killed NULLS LAST, neutral_minions_killed NULLS LAST,
-      damage_to_champions NULLS LAST, vision_score NULLS LAST, game_date NULLS LAST,
-      game_version NULLS LAST, game_duration NULLS LAST, entry_index) AS rn
+      puuid, summoner_name NULLS FIRST, team_id NULLS FIRST, team_position NULLS FIRST,
+      champion_id NULLS FIRST, champion_name NULLS FIRST, won NULLS FIRST,
+      kills NULLS FIRST, deaths NULLS FIRST, assists NULLS FIRST, gold_earned NULLS FIRST,
+      lane_minions_killed NULLS FIRST, neutral_minions_killed NULLS FIRST,
+      damage_to_champions NULLS FIRST, vision_score NULLS FIRST, game_date NULLS FIRST,
+      game_version NULLS FIRST, game_duration NULLS FIRST, entry_index) AS rn
     FROM valid_entries)
   WHERE rn = 1
 ), roster AS (
