@@ -201,10 +201,14 @@ def new_match_ids(candidates: DataFrame, store_ids: DataFrame,
 
 
 def earliest_rows(payloads: DataFrame, columns: list[str]) -> DataFrame:
-    """Per match_id, the row with the earliest landed_at (then smallest run_id)."""
-    first = Window.partitionBy("match_id").orderBy("landed_at", "run_id")
-    return (payloads.withColumn("_rn", F.row_number().over(first))
-            .filter(F.col("_rn") == 1).select(*columns))
+    """Per match_id, the row with the earliest landed_at (then smallest run_id).
+
+    An aggregation, so the copies of one id combine map-side."""
+    rest = [c for c in columns if c not in ("match_id", "landed_at", "run_id")]
+    first = payloads.groupBy("match_id").agg(
+        F.min(F.struct("landed_at", "run_id", *rest)).alias("f"))
+    return first.select("match_id", *[F.col("f")[c].alias(c) for c in columns
+                                      if c != "match_id"]).select(*columns)
 
 
 def attach_payloads(new_ids: DataFrame, payloads: DataFrame,

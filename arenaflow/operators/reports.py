@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow.functions import keys
 from arenaflow.functions.ratios import rounded_ratio
 from arenaflow.functions.values import is_blank, present
+from arenaflow.session import ensure_checkpoint_dir
 from arenaflow.sources.payloads import match_documents, with_document
 
 # The smallest schema that still makes the parser read a whole body; used when
@@ -30,15 +31,20 @@ def landing_keys(payloads: DataFrame) -> DataFrame:
 
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
     """Rows whose body is empty or not one complete JSON object, with its length
-    and whether another row of the same id holds a valid body."""
+    and whether another row of the same id holds a valid body.
+
+    Validity is computed once into a narrow table (no bodies), fixed by a
+    checkpoint; whether an id has a valid copy is a map-side combined
+    aggregate, joined to the few invalid rows, so many copies of one id never
+    gather in one task."""
+    ensure_checkpoint_dir(payloads.sparkSession)
     checked = with_document(payloads.select("match_id", "run_id", "landed_at", "payload"),
                             schema=_VALIDITY_SCHEMA).select(
         "match_id", "run_id", "landed_at",
         F.char_length("payload").cast("int").alias("body_length"),
-        F.col("parsed").alias("valid"))
-    same_id = Window.partitionBy("match_id")
-    return (checked.withColumn("has_valid_copy", F.max("valid").over(same_id))
-            .filter(~F.col("valid"))
+        F.col("parsed").alias("valid")).checkpoint(eager=True)
+    valid_ids = checked.groupBy("match_id").agg(F.max("valid").alias("has_valid_copy"))
+    return (checked.filter(~F.col("valid")).join(valid_ids, "match_id")
             .select("match_id", "run_id", "landed_at", "body_length", "has_valid_copy"))
 
 
