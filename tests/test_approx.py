@@ -53,4 +53,4 @@ def test_quantiles_are_observed_values_within_rank_error(spark, small_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, "the quantile must be an observed value"
-            assert min(abs(rk - target) for rk in ranks) <= max(0.01 * n, 1)
+            assert min(abs(rk - target) for rk in ranks) <= 0.01 * n

@@ -154,3 +154,45 @@ def test_gold_from_stream_of_copies_matches_batch(spark, scratch_dir):
                               os.path.join(scratch_dir, "ck"))
     q.awaitTermination()
     assert rows_of(refresh.read_gold(spark, tset)) == rows_of(batch)
+
+
+def _document_payloads(spark, won_missing: bool = False):
+    import json
+    docs = []
+    for i in range(1, 6):
+        doc = document(match_id=f"NA1_{i}", gameId=i)
+        if won_missing and i == 2:
+            doc["info"]["participants"][0]["win"] = None
+        docs.append((f"NA1_{i}", datetime(2026, 4, 1).date(), f"r{i}", datetime(2026, 4, i),
+                     json.dumps(doc)))
+    return spark.createDataFrame(docs, PAYLOAD_DDL)
+
+
+def _refresh(spark, tmp, payloads, run_id):
+    run = ingestion.CohortRun(store_path=os.path.join(tmp, "store"), manifest_root=tmp,
+                              run_id=run_id, started_at="2026-05-01T00:00:00Z", clock=T0)
+    tset = refresh.TableSet(*(os.path.join(tmp, n) for n in ("docs", "m", "p", "g")))
+    report = refresh.end_to_end_refresh(spark, _ladder(spark, ["p-a", "p-b"]), _refs(spark),
+                                        payloads, run, tset, PARAMS)
+    return {r.check_name: r for r in report.collect()}, tset
+
+
+def test_end_to_end_twice_gives_identical_tables(spark, scratch_dir):
+    payloads = _document_payloads(spark)
+    first, tset = _refresh(spark, scratch_dir, payloads, "R1")
+    assert len(first) == 17 and all(r.passed for r in first.values())
+    gold1 = rows_of(refresh.read_gold(spark, tset))
+    silver1 = [rows_of(t) for t in refresh.read_silver(spark, tset)]
+    second, _ = _refresh(spark, scratch_dir, payloads, "R2")
+    assert all(r.passed for r in second.values())
+    assert rows_of(refresh.read_gold(spark, tset)) == gold1
+    assert [rows_of(t) for t in refresh.read_silver(spark, tset)] == silver1
+
+
+def test_failed_silver_test_skips_gold(spark, scratch_dir):
+    report, tset = _refresh(spark, scratch_dir, _document_payloads(spark, won_missing=True), "R1")
+    assert report["not_null_silver_participants_won"].failures == 1
+    gold_rows = [r for r in report.values() if r.table_name == "gold_champion_performance"]
+    assert len(gold_rows) == 9
+    assert all(r.failures is None and r.passed is False for r in gold_rows)
+    assert not os.path.exists(tset.gold)
