@@ -32,11 +32,6 @@ def manifest_key(ingest_date: Column, run_id: Column) -> Column:
                     F.lit("/run_id="), run_id, F.lit(".json"))
 
 
-def manifest_relative_path(ingest_date: str, run_id: str) -> str:
-    """The manifest key of a run as a plain string."""
-    return f"{MANIFEST_PREFIX}{ingest_date}/run_id={run_id}.json"
-
-
 def new_run_id(clock: datetime | None = None, suffix: str | None = None) -> str:
     """``yyyyMMddTHHmmssZ-<8 hex>``; clock and suffix are arguments for repeatable runs."""
     now = (clock or datetime.now(timezone.utc)).astimezone(timezone.utc)

@@ -38,8 +38,3 @@ def utc_instant(text: str) -> Column:
 def iso_utc(value: datetime) -> str:
     """``2026-05-01T00:00:00+00:00`` style text of an instant."""
     return value.astimezone(timezone.utc).isoformat()
-
-
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of an instant."""
-    return F.unix_micros(ts)

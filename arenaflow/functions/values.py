@@ -10,14 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _integer(c: Column | str, kind: str) -> Column:
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast(kind))
+
+
 def as_long(c: Column | str) -> Column:
-    """Integer text (quoted or not) to a long; any other text becomes NULL."""
-    return F.col(c).try_cast("long") if isinstance(c, str) else c.try_cast("long")
+    """Integer text (quoted or not) to a long; any other text becomes NULL.
+
+    Spaces around the digits or a plus sign make it other text."""
+    return _integer(c, "long")
 
 
 def as_int(c: Column | str) -> Column:
     """Integer text to an int; other text and values out of range become NULL."""
-    return F.col(c).try_cast("int") if isinstance(c, str) else c.try_cast("int")
+    return _integer(c, "int")
 
 
 def as_bool(c: Column | str) -> Column:

@@ -74,14 +74,14 @@ def _store_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cohort ids not stored before the run start."""
     unique = _fixed(distinct_match_ids(spark, tables_dir))
-    return ingest.new_match_ids(unique, _store_ids(spark, tables_dir), PARAMS.candidate_bound)
+    return ingest.new_match_ids(unique, _store_ids(spark, tables_dir), few=True)
 
 
 def attach_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest-landed body of each new id; fails when one has no body."""
     new = _fixed(new_match_ids(spark, tables_dir))
     attached = _fixed(ingest.attach_payloads(new, tables.payloads(spark, tables_dir),
-                                             PARAMS.candidate_bound))
+                                             few=True))
     ingest.require_payloads(attached)
     return attached.select("match_id", "first_seen", "payload")
 
@@ -91,7 +91,7 @@ def ingestion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cohort, refs = _references(spark, tables_dir)
     cohort, refs = _fixed(cohort), _fixed(refs)
     unique = _fixed(ingest.distinct_match_ids(refs))
-    new = ingest.new_match_ids(unique, _store_ids(spark, tables_dir), PARAMS.candidate_bound)
+    new = ingest.new_match_ids(unique, _store_ids(spark, tables_dir), few=True)
     return ingest.ingestion_counts(cohort, refs, unique, new)
 
 

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.operators import cleaning, reports
+from arenaflow.session import scratch_path
 from arenaflow.sources import tables
 
 
+def _quarantined(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder of their own and read them back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def landing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Permanent, per-run and manifest keys of every landed row."""
     return reports.landing_keys(
@@ -15,8 +23,10 @@ def landing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed bodies that are not a valid JSON match document."""
-    return reports.malformed_payloads(tables.payloads(spark, tables_dir))
+    """Landed bodies that are not a valid JSON match document, as set aside in a
+    quarantine folder for refetching."""
+    found = reports.malformed_payloads(tables.payloads(spark, tables_dir))
+    return _quarantined(found, "malformed")
 
 
 def duplicate_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,8 +42,10 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Player entries failing the row checks, with the first reason."""
-    return reports.rejected_participants(tables.payloads(spark, tables_dir))
+    """Player entries failing the row checks, with the first reason, as set aside in
+    a quarantine folder."""
+    found = reports.rejected_participants(tables.payloads(spark, tables_dir))
+    return _quarantined(found, "rejected-participants")
 
 
 def account_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:

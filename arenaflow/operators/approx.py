@@ -1,7 +1,7 @@
 """Approximate aggregates for dashboards at scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at a 1% target
-relative standard deviation, so the 5% bound holds with a wide margin;
+Distinct counts use HyperLogLog sketches of 2^14 registers, which are exact for
+small groups and have a standard error under 1% for large ones;
 quantiles use ``percentile_approx`` (Greenwald-Khanna summaries) whose rank
 error is at most ``n / accuracy``. Both are mergeable partial aggregates,
 so hot groups are combined before the shuffle and no group is ever gathered
@@ -10,20 +10,24 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.schemas import GOLD_KEYS
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+
 def distinct_players_per_champion(participants: DataFrame) -> DataFrame:
     """Rows (exact) and estimated distinct puuids per version and champion."""
     return participants.groupBy("game_version", "champion_id").agg(
         F.count(F.lit(1)).alias("player_games"),
-        F.approx_count_distinct("puuid", DISTINCT_RSD).cast("double").alias("approx_players"))
+        _distinct("puuid").alias("approx_players"))
 
 
 def damage_per_minute_quantiles(participants: DataFrame) -> DataFrame:
@@ -42,5 +46,4 @@ def matches_played(participants: DataFrame) -> DataFrame:
     return participants.groupBy(*GOLD_KEYS).agg(
         F.count(F.lit(1)).alias("player_games"),
         F.count_if(F.col("won")).alias("wins"),
-        F.approx_count_distinct("match_id", DISTINCT_RSD).cast("double")
-        .alias("approx_matches_played"))
+        _distinct("match_id").alias("approx_matches_played"))

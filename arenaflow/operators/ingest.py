@@ -5,10 +5,9 @@ list, list each player's K most recent matches, merge the lists in discovery
 order, drop ids already stored and fetch the bodies of the rest.
 
 Scale notes. The cohort is bounded by N and the candidate ids by N * K, both
-parameters, so those frames may be broadcast when the bound is small. The
-match-list table and the payload store grow with the data: they are only
-ever semi-joined against the broadcast candidates, never shuffled whole. The
-per-player limit of ``recent_matches`` is pushed below the shuffle, so a
+parameters, so such ids may be collected and filter the payload scan; the caller
+says so. Everything else is joined, by the join that Spark chooses. The
+per-player limit of ``recent_matches`` runs before the shuffle as well, so a
 heavily polled player is cut to K rows per partition early.
 """
 
@@ -22,13 +21,6 @@ from pyspark.sql import functions as F
 from arenaflow.functions.times import utc_instant
 from arenaflow.functions.values import is_blank
 
-# Frames whose row count is bounded by parameters below this are broadcast.
-BROADCAST_ROW_BOUND = 1_000_000
-# Id sets bounded below this become a literal IN filter that reaches the
-# Parquet scan, so row groups whose match_id range holds none of them are
-# skipped instead of read.
-PUSHED_IDS_BOUND = 10_000
-
 
 @dataclass(frozen=True)
 class CohortParams:
@@ -42,23 +34,11 @@ class CohortParams:
     match_queue: int | None = 420
     run_start: str = "2026-05-01T00:00:00Z"
 
-    @property
-    def candidate_bound(self) -> int:
-        return self.players * self.matches_per_player
-
 
 class IngestionError(RuntimeError):
     """A run stops: a bad cohort entry, an unknown player or a missing body."""
 
 
-def _maybe_broadcast(df: DataFrame, row_bound: int | None) -> DataFrame:
-    """Broadcast ``df`` only when its row count has a known bound below the limit;
-    ``None`` means the size is not bounded and Spark picks the join."""
-    if row_bound is not None and row_bound <= BROADCAST_ROW_BOUND:
-        return F.broadcast(df)
-    return df
-
-
 def select_cohort(ladder: DataFrame, params: CohortParams = CohortParams()) -> DataFrame:
     """The first N entries of one queue, tier and division list by position.
 
@@ -141,10 +121,10 @@ def union_match_references(cohort: DataFrame, refs: DataFrame,
     (bounded) cohort before the per-player limit runs.
     Columns: cohort_rank, recency_rank, puuid, match_id.
     """
-    players = _maybe_broadcast(cohort.select("puuid").distinct(), params.players)
+    players = cohort.select("puuid").distinct()
     own = refs.join(players, "puuid", "left_semi")
     lists = recent_matches(own, params.matches_per_player, params.match_queue)
-    entries = _maybe_broadcast(cohort.select("cohort_rank", "puuid"), params.players)
+    entries = cohort.select("cohort_rank", "puuid")
     return lists.join(entries, "puuid").select("cohort_rank", "recency_rank", "puuid",
                                                "match_id")
 
@@ -166,38 +146,38 @@ def stored_ids(payloads: DataFrame, before: str) -> DataFrame:
     return payloads.filter(F.col("landed_at") < utc_instant(before)).select("match_id")
 
 
-def restrict_to_ids(rows: DataFrame, ids: DataFrame, row_bound: int | None,
-                    key: str = "match_id") -> DataFrame:
-    """Rows whose ``key`` is one of ``ids``.
+def rows_of_ids(rows: DataFrame, ids: DataFrame, key: str = "match_id") -> DataFrame:
+    """Rows whose ``key`` is one of ``ids``, of any number."""
+    return rows.join(ids.select(key).distinct(), key, "left_semi")
+
+
+def rows_of_few_ids(rows: DataFrame, ids: DataFrame, key: str = "match_id") -> DataFrame:
+    """Rows whose ``key`` is one of ``ids``, which the caller knows to be few.
 
-    With a small known bound the ids are collected (at most ``row_bound``
-    values) and pushed to the scan as an IN filter; otherwise a semi join,
-    with the ids broadcast when their bound allows."""
-    if row_bound is not None and row_bound <= PUSHED_IDS_BOUND:
-        values = [r[0] for r in ids.select(key).distinct().limit(row_bound + 1).collect()]
-        if len(values) <= row_bound:
-            return rows.filter(F.col(key).isin(values)) if values else rows.limit(0)
-    return rows.join(_maybe_broadcast(ids.select(key).distinct(), row_bound), key, "left_semi")
+    The ids are collected and reach the scan as an IN filter, so row groups
+    that hold none of them are skipped. For ids that a run's parameters bound,
+    such as players times matches per player."""
+    return rows.filter(F.col(key).isin([r[0] for r in ids.select(key).distinct().collect()]))
 
 
 def split_new(candidates: DataFrame, store_ids: DataFrame,
-              row_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
+              few: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(new, skipped)``: candidate ids not yet stored, and those already stored.
 
-    With a known ``row_bound`` on the candidates the store is restricted to
-    them at the scan (see :func:`restrict_to_ids`), so only matching store
-    keys are read.
+    ``few`` says that the candidates are bounded by the run's parameters (see
+    :func:`rows_of_few_ids`).
     """
-    hits = restrict_to_ids(store_ids, candidates, row_bound).distinct()
+    pick = rows_of_few_ids if few else rows_of_ids
+    hits = pick(store_ids, candidates).distinct()
     new = candidates.join(hits, "match_id", "left_anti")
     skipped = candidates.join(hits, "match_id", "left_semi")
     return new, skipped
 
 
 def new_match_ids(candidates: DataFrame, store_ids: DataFrame,
-                  row_bound: int | None = None) -> DataFrame:
+                  few: bool = False) -> DataFrame:
     """Candidate ids (match_id, first_seen) that are not stored yet."""
-    return split_new(candidates, store_ids, row_bound)[0].select("match_id", "first_seen")
+    return split_new(candidates, store_ids, few)[0].select("match_id", "first_seen")
 
 
 def earliest_rows(payloads: DataFrame, columns: list[str]) -> DataFrame:
@@ -212,14 +192,14 @@ def earliest_rows(payloads: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def attach_payloads(new_ids: DataFrame, payloads: DataFrame,
-                    row_bound: int | None = None) -> DataFrame:
+                    few: bool = False) -> DataFrame:
     """Each id with the body of its earliest-landed row, unchanged.
 
     Returns ``match_id, first_seen, payload, run_id, landed_at, found``;
     ``found`` is false for an id without any row (see :func:`require_payloads`).
     """
-    rows = restrict_to_ids(payloads.select("match_id", "payload", "run_id", "landed_at"),
-                           new_ids, row_bound)
+    pick = rows_of_few_ids if few else rows_of_ids
+    rows = pick(payloads.select("match_id", "payload", "run_id", "landed_at"), new_ids)
     first = earliest_rows(rows, ["match_id", "payload", "run_id", "landed_at"]) \
         .withColumn("found", F.lit(True))
     return new_ids.join(first, "match_id", "left").withColumn(
@@ -268,9 +248,8 @@ def discovery_per_list(ladder: DataFrame, refs: DataFrame, store_ids: DataFrame,
     cohorts = (per_position.withColumn("cohort_rank", F.row_number().over(first_n))
                .filter(F.col("cohort_rank") <= players)
                .select(*lists, "cohort_rank", F.col("e.puuid").alias("puuid")))
-    members = cohorts.filter(~is_blank("puuid")).select("puuid").distinct()
-    own = refs.join(members, "puuid", "left_semi")
-    recent = recent_matches(own, k, queue)
+    # Each player's list is cut to K before the join, so no player is too large for it.
+    recent = recent_matches(refs, k, queue)
     references = cohorts.join(recent, "puuid").select(*lists, "match_id")
     # one row per list and distinct id, with the number of references to it
     per_list_ids = references.groupBy(*lists, "match_id").agg(F.count(F.lit(1)).alias("refs"))

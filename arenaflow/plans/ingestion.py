@@ -49,7 +49,7 @@ def discover_new(ladder: DataFrame, refs: DataFrame, store: DataFrame | None,
     if store is None:
         empty = unique.limit(0)
         return unique, unique, empty
-    new, skipped = ingest.split_new(unique, store.select("match_id"), params.candidate_bound)
+    new, skipped = ingest.split_new(unique, store.select("match_id"), few=True)
     return unique, new, skipped
 
 
@@ -81,7 +81,7 @@ def ingest_cohort(spark: SparkSession, ladder: DataFrame, refs: DataFrame,
     store = landing.read_store(spark, run.store_path)
     unique, new, _ = discover_new(ladder, refs, store, params)
     new = new.checkpoint(eager=True)
-    attached = ingest.attach_payloads(new, payloads, params.candidate_bound)
+    attached = ingest.attach_payloads(new, payloads, few=True)
     ingest.require_payloads(attached)
     rows = attached.select("match_id", "payload", F.lit(run.run_id).alias("run_id"),
                            F.col("landed_at"))
@@ -117,8 +117,7 @@ def ingest_players(spark: SparkSession, accounts: DataFrame, refs: DataFrame,
     resolved = ingest.resolve_players(accounts, accounts)
     ingest.require_resolved(resolved)
     players = resolved.select("game_name", "tag_line", "puuid")
-    own = refs.join(players.select("puuid").distinct(), "puuid", "left_semi")
-    recent = ingest.recent_matches(own, k, None)
+    recent = ingest.recent_matches(refs, k, None)
     listed = players.join(recent, "puuid").select("game_name", "tag_line", "puuid",
                                                   "match_id", "recency_rank")
     ensure_checkpoint_dir(spark)

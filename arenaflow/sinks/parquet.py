@@ -60,11 +60,15 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> Data
     return df.sparkSession.table(name)
 
 
-def materialize_model(spark: SparkSession, query: DataFrame, name: str,
+def materialize_model(query: DataFrame, name: str, description: str,
                       location: str | None = None) -> DataFrame:
-    """Store a query over named tables as the table ``name``, rebuilt whole."""
-    del spark
-    return replace_table(query, name, location)
+    """Keep a query over named tables as the table ``name``, with its description.
+
+    The table is created if it is missing and replaced whole on each build."""
+    replace_table(query, name, location)
+    spark = query.sparkSession
+    spark.sql(f"COMMENT ON TABLE {name} IS :description", args={"description": description})
+    return spark.table(name)
 
 
 def mirror_dataset(spark: SparkSession, source: str, destination: str,

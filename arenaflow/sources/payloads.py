@@ -16,39 +16,23 @@ from arenaflow.functions.times import epoch_millis_to_timestamp, utc_date_of_epo
 from arenaflow.functions.values import as_bool, as_int, as_long, trim_spaces
 from arenaflow.schemas import SILVER_DOCUMENT_SCHEMA
 
-CORRUPT = "_corrupt_record"
+def is_json_object(body: Column) -> Column:
+    """Whether a body is exactly one complete JSON object, whatever its fields hold.
 
-
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
-def _parse(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, _with_corrupt_field(schema),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
-def _valid(body: Column, raw: Column) -> Column:
-    # The JSON reader stops after the first complete value; text after the
-    # closing brace makes the body invalid too.
-    ends_cleanly = body.rlike(r"\}\s*$")
-    return (body.isNotNull() & (body != "") & raw.isNotNull() & raw[CORRUPT].isNull()
-            & ends_cleanly)
+    The body is parsed as the only element of an array, so text after the
+    object, a second object or a comma makes it invalid."""
+    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).cast("array<variant>")
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(elements) == 1), F.lit(False))
 
 
 def spread_for_parsing(payloads: DataFrame) -> DataFrame:
-    """Spread rows over all cores before the CPU-heavy parse when the input has
-    fewer splits than the cluster has cores.
+    """Deal rows out to as many tasks as ``spark.arenaflow.parsePartitions`` says.
 
-    A bronze table of many files already has more splits than cores and is
-    left alone; only an input of a few large row groups (which Parquet cannot
-    split further) pays one round-robin shuffle of its bodies."""
-    if payloads.isStreaming:
-        return payloads
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
-    return payloads
+    Set it when the payload table consists of a few large row groups, which
+    Parquet cannot split: the CPU-heavy parse would then use a few cores only.
+    Unset, which is right for a table of many files, rows stay where they are."""
+    tasks = payloads.sparkSession.conf.get("spark.arenaflow.parsePartitions", None)
+    return payloads if tasks is None or payloads.isStreaming else payloads.repartition(int(tasks))
 
 
 def with_document(payloads: DataFrame, body: str = "payload",
@@ -62,11 +46,9 @@ def with_document(payloads: DataFrame, body: str = "payload",
     is therefore parsed exactly once."""
     spread = spread_for_parsing(payloads)
     raw = spread.select(*spread.columns,
-                        F.explode(F.array(_parse(F.col(body), schema))).alias("_raw"))
+                        F.explode(F.array(F.when(is_json_object(F.col(body)),
+                                                 F.from_json(F.col(body), schema)))).alias("doc"))
     return (raw
-            .withColumn("doc", F.when(_valid(F.col(body), F.col("_raw")),
-                                      F.col("_raw").dropFields(CORRUPT)))
-            .drop("_raw")
             .withColumn("parsed", F.col("doc").isNotNull()))
 
 

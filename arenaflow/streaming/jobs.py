@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 from arenaflow.operators import ingest
 from arenaflow.plans import refresh
 from arenaflow.sinks import landing
-from arenaflow.sources.partitioned import has_data_files
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("match_id", T.StringType()),
@@ -76,7 +75,7 @@ def bronze_to_silver(stream: DataFrame, tables: refresh.TableSet,
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        if not has_data_files(spark, tables.documents):
+        if not refresh.is_built(spark, tables):  # also after a stop during the first build
             refresh.full_refresh(spark, batch, tables)
         else:
             refresh.merge_landed(spark, batch, tables)

@@ -1,6 +1,7 @@
 """Builders of small match documents for tests.
 
-Every player, id and number here is made up for the tests."""
+Players, ids and numbers are made up for the tests, but for four stat lines whose
+derived values are known from real use."""
 
 from __future__ import annotations
 
