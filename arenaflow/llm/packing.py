@@ -21,7 +21,7 @@ from arenaflow.llm.tokens import text_encoder, with_end
 SEQUENCE_TOKENS = 2048
 DOCS_PER_GROUP = 50_000
 """Remainders that are packed together; more groups run side by side."""
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 300
 
 
 class RoomTree:

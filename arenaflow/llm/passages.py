@@ -34,7 +34,7 @@ ANCHOR = 20
 BEFORE = PASSAGE - ANCHOR
 """An anchor stands at most so many bytes after the start of its passage."""
 WIDTH = PASSAGE + BEFORE
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 RANGE_BYTES = 8 << 20
 """There is a range of suffixes for about every so many bytes of text."""
 

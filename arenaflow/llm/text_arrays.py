@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 """Texts are worked on in slices of about this many bytes, which bounds memory."""
 
 IS_SPACE = np.zeros(256, bool)
@@ -67,6 +67,12 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit rolling hash of each span of bytes, equal wherever the bytes are equal."""
+    sums = _prefix_sums(data)
+    return mixed((sums[ends] - sums[starts]) * _inverse_powers[starts])
+
+
+def _prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of the first bytes' codes, each times the power of its place."""
     global _powers, _inverse_powers
     if len(_powers) <= len(data):
         size = max(2 * SLICE_BYTES, len(data) + 1)
@@ -77,7 +83,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         np.cumprod(_inverse_powers, out=_inverse_powers)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers[:len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _inverse_powers[starts])
+    return sums
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -99,5 +105,9 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
     """The hash of the ``n`` bytes that begin at each place, as far as there are so many."""
-    places = np.arange(max(0, len(data) - n + 1))
-    return span_hashes(data, places, places + n)
+    if len(data) < n:
+        return np.zeros(0, np.uint64)
+    sums = _prefix_sums(data)
+    sums = sums[n:] - sums[:-n]
+    sums *= _inverse_powers[:len(sums)]
+    return mixed(sums)

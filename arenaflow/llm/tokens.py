@@ -19,7 +19,7 @@ import numpy as np
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-PIECE_LIMIT = 800_000
+PIECE_LIMIT = 400_000
 """Pieces that a worker remembers, at most, before it starts anew."""
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
