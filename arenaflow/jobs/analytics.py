@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.operators import approx, cleaning, metrics
+from arenaflow.operators import approx, cleaning, metrics, player_play, reconcile, team_play
 from arenaflow.sources import tables
 
 
@@ -85,12 +85,46 @@ def player_champion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.player_champion_stats(_participants(spark, tables_dir))
 
 
-def champion_lane_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Champion against opposing champion in the same position, CLASSIC matches."""
+def _classic_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     players = cleaning.participants_with_match(tables.payloads(spark, tables_dir),
                                                ["game_mode"])
-    classic = players.filter(F.col("game_mode") == cleaning.GATED_MODE)
-    return metrics.champion_lane_matchups(classic)
+    return players.filter(F.col("game_mode") == cleaning.GATED_MODE)
+
+
+def champion_lane_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champion against opposing champion in the same position, CLASSIC matches."""
+    return metrics.champion_lane_matchups(_classic_players(spark, tables_dir))
+
+
+def champion_synergies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate of each pair of champions on the same team, CLASSIC matches."""
+    return team_play.champion_synergies(_classic_players(spark, tables_dir))
+
+
+def _matches_with_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.matches_with_teams(tables.payloads(spark, tables_dir))
+
+
+def side_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate of the blue and the red side per queue and version."""
+    return team_play.side_win_rates(_matches_with_teams(spark, tables_dir))
+
+
+def champion_ban_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each version's matches in which a champion was banned."""
+    return team_play.champion_ban_rates(_matches_with_teams(spark, tables_dir))
+
+
+def team_objective_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate of the team that took the first baron, dragon, tower or herald."""
+    return team_play.team_objective_win_rates(_matches_with_teams(spark, tables_dir))
+
+
+def champion_item_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final item sets per champion and version, over the matches of all regions."""
+    bodies = tables.payloads(spark, tables_dir, ["payload"]).unionByName(
+        tables.regional_payloads(spark, tables_dir, ["payload"]))
+    return team_play.champion_item_builds(cleaning.participants_with_builds(bodies))
 
 
 def champion_rolling_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +162,25 @@ def approx_damage_per_minute_quantiles(spark: SparkSession, tables_dir: str) ->
 def approx_matches_played(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold-grain counts with an estimated distinct match count."""
     return approx.matches_played(_participants(spark, tables_dir))
+
+
+def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's games split into sittings by breaks of over two hours."""
+    players = cleaning.participants_with_match(tables.payloads(spark, tables_dir),
+                                               ["game_created_at"])
+    return player_play.player_sessions(players)
+
+
+def tier_benchmarks(spark: SparkSession, tables_dir: str,
+                    queue: str = "RANKED_SOLO_5x5", queue_id: int = 420) -> DataFrame:
+    """Results per ranked tier and position; the ladder names a queue, matches its number."""
+    ladder = tables.ladder(spark, tables_dir, ["queue", "tier", "puuid"])
+    players = cleaning.participants_with_match(tables.payloads(spark, tables_dir), ["queue_id"])
+    return player_play.tier_benchmarks(ladder.filter(F.col("queue") == queue),
+                                       players.filter(F.col("queue_id") == queue_id))
+
+
+def reconcile_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match id listed or landed and the check at which it was lost, if any."""
+    return reconcile.reconcile_matches(tables.match_refs(spark, tables_dir, ["match_id"]),
+                                       tables.payloads(spark, tables_dir, ["match_id", "payload"]))

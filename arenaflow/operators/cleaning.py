@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions.stats import creep_score, damage_per_minute, kda
 from arenaflow.functions.values import present
-from arenaflow.schemas import MATCH_COLUMNS, PARTICIPANT_COLUMNS
-from arenaflow.sources.payloads import match_documents
+from arenaflow.schemas import (
+    ITEM_DOCUMENT_SCHEMA, MATCH_COLUMNS, PARTICIPANT_COLUMNS, TEAM_DOCUMENT_SCHEMA,
+)
+from arenaflow.sources.payloads import match_documents, typed_participant_with_build
 
 GATED_MODE = "CLASSIC"
 ROSTER_SIZE = 10
@@ -46,13 +48,15 @@ _COPY_FIELDS = ["game_id", "game_created_at", "game_duration_seconds", "game_mod
 
 
 def usable_documents(payloads: DataFrame, keep: list[str] | None = None,
-                     observation: Observation | None = None) -> DataFrame:
+                     observation: Observation | None = None, **parsing) -> DataFrame:
     """Parsed documents whose trimmed id is non-empty, with ``match_id`` = that id.
 
+    ``parsing`` goes to ``match_documents``, for further fields of the documents.
+
     With ``observation``, the raw document count and the total number of
     player entries (0 for invalid bodies) are observed on the parse itself,
     before any filter, at no extra pass."""
-    docs = match_documents(payloads, keep=keep)
+    docs = match_documents(payloads, keep=keep, **parsing)
     if observation is not None:
         docs = docs.observe(
             observation, F.count(F.lit(1)).alias("raw_matches"),
@@ -77,13 +81,15 @@ def gate_keeps(mode: Column, valid_players: Column,
     return other_mode | F.coalesce(valid_players == roster_size, F.lit(False))
 
 
-def copy_fields() -> Column:
+def copy_fields(extra: list[str] | None = None) -> Column:
     """The match fields of one document copy as a struct, NULL unless its
-    duration is above 0 (the duration filter)."""
+    duration is above 0 (the duration filter). Columns named in ``extra`` come
+    last, so they decide only between copies that are otherwise equal."""
     return F.when(F.col("game_duration") > 0, F.struct(
         F.col("game_id"), F.col("game_created_at"),
         F.col("game_duration").alias("game_duration_seconds"), F.col("game_mode"),
-        F.col("game_type"), F.col("game_version"), F.col("queue_id"), F.col("game_date")))
+        F.col("game_type"), F.col("game_version"), F.col("queue_id"), F.col("game_date"),
+        *[F.col(c) for c in extra or []]))
 
 
 DOCUMENT_COLUMNS = ["match_id", "game_date", "game_version", "game_duration", "copy",
@@ -108,9 +114,9 @@ def silver_documents_of_parsed(parsed: DataFrame) -> DataFrame:
     return _project_usable(usable)
 
 
-def _project_usable(usable: DataFrame) -> DataFrame:
+def _project_usable(usable: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return usable.select("match_id", "game_date", "game_version", "game_duration",
-                         copy_fields().alias("copy"), "participants")
+                         copy_fields(extra).alias("copy"), "participants")
 
 
 def match_stream(payloads: DataFrame, gated_mode: str = GATED_MODE,
@@ -123,14 +129,15 @@ def match_stream(payloads: DataFrame, gated_mode: str = GATED_MODE,
 _SEAT_FIELDS = [c for c in PLAYER_FIELDS if c != "participant_id"]
 
 
-def _seat(p: Column, index: Column) -> Column:
+def _seat(p: Column, index: Column, extra: list[str]) -> Column:
     """One valid entry as a comparable struct: ordering by it picks the seat
     survivor (smallest puuid, then every other field, NULLs first)."""
     return F.struct(*[p[f].alias(f) for f in _SEAT_FIELDS],
                     F.col("game_date").alias("game_date"),
                     F.col("game_version").alias("game_version"),
                     F.col("game_duration").alias("game_duration"),
-                    index.alias("entry_index"))
+                    index.alias("entry_index"),
+                    *[p[f].alias(f) for f in extra])
 
 
 def decide(documents: DataFrame, gated_mode: str = GATED_MODE,
@@ -150,13 +157,16 @@ def decide(documents: DataFrame, gated_mode: str = GATED_MODE,
     fields, NULL when no copy passes the duration filter), ``valid_players``,
     ``kept``, and for seat rows the typed player fields with the copy's own
     ``game_date``, ``game_version``, ``game_duration`` and ``entry_index``.
+    Further fields of the player entries follow.
     """
     docs = documents.select(*DOCUMENT_COLUMNS)
+    extra = [f for f in docs.schema["participants"].dataType.elementType.names
+             if f not in PLAYER_FIELDS]
     copy_type = docs.schema["copy"].dataType
     seats = F.filter(
         F.transform("participants", lambda p, i: F.when(
             passes_row_checks(p),
-            F.struct(p["participant_id"].alias("participant_id"), _seat(p, i).alias("seat")))),
+            F.struct(p["participant_id"].alias("participant_id"), _seat(p, i, extra).alias("seat")))),
         lambda e: e.isNotNull())
     seat_type = docs.select(seats.alias("s")).schema["s"].dataType.elementType
     seat_value_type = seat_type["seat"].dataType
@@ -191,6 +201,7 @@ def decide(documents: DataFrame, gated_mode: str = GATED_MODE,
         F.col("seat.game_version").alias("game_version"),
         F.col("seat.game_duration").alias("game_duration"),
         F.col("seat.entry_index").alias("entry_index"),
+        *[F.col("seat")[f].alias(f) for f in extra],
     )
 
 
@@ -212,15 +223,17 @@ def participants_of(stream: DataFrame, accepted_only: bool = True,
     return players.select(*PARTICIPANT_COLUMNS, *(extra or []))
 
 
-def matches_of(stream: DataFrame, accepted_only: bool = True) -> DataFrame:
+def matches_of(stream: DataFrame, accepted_only: bool = True,
+               extra: list[str] | None = None) -> DataFrame:
     """One row per match in silver order. ``accepted_only=False`` gives every
-    candidate that passed the id and duration filters and the dedupe."""
+    candidate that passed the id and duration filters and the dedupe; ``extra``
+    names further fields of the surviving copy."""
     cond = F.col("is_match_row") & F.col("match").isNotNull()
     if accepted_only:
         cond = cond & F.col("kept")
     return stream.filter(cond).select(
-        "match_id", *[F.col("match")[c].alias(c) for c in _COPY_FIELDS]
-    ).select(*MATCH_COLUMNS)
+        "match_id", *[F.col("match")[c].alias(c) for c in [*_COPY_FIELDS, *(extra or [])]]
+    ).select(*MATCH_COLUMNS, *(extra or []))
 
 
 def roster_decisions(stream: DataFrame) -> DataFrame:
@@ -251,3 +264,16 @@ def participants_with_match(payloads: DataFrame, match_fields: list[str]) -> Dat
     extra = [F.col("match")[c].alias("match_" + c) if c in PARTICIPANT_COLUMNS
              else F.col("match")[c].alias(c) for c in match_fields]
     return participants_of(match_stream(payloads), extra=extra)
+
+
+def matches_with_teams(payloads: DataFrame) -> DataFrame:
+    """Silver matches with ``teams``, the team entries of the surviving copy."""
+    documents = usable_documents(payloads, schema=TEAM_DOCUMENT_SCHEMA)
+    return matches_of(decide(_project_usable(documents, ["teams"])), extra=["teams"])
+
+
+def participants_with_builds(payloads: DataFrame) -> DataFrame:
+    """Silver participants with ``build``, the final items of the surviving entry."""
+    documents = usable_documents(payloads, schema=ITEM_DOCUMENT_SCHEMA,
+                                 participant=typed_participant_with_build)
+    return participants_of(decide(_project_usable(documents)), extra=[F.col("build")])

@@ -88,6 +88,14 @@ SILVER_INFO_FIELDS = [
 SILVER_DOCUMENT_SCHEMA = document_schema(SILVER_PARTICIPANT_FIELDS, SILVER_INFO_FIELDS,
                                          with_teams=False, full_metadata=False)
 
+# The same with the team entries, and with the final items of each player.
+TEAM_DOCUMENT_SCHEMA = document_schema(SILVER_PARTICIPANT_FIELDS, SILVER_INFO_FIELDS,
+                                       full_metadata=False)
+ITEM_FIELDS = [f"item{slot}" for slot in range(7)]
+ITEM_DOCUMENT_SCHEMA = document_schema(SILVER_PARTICIPANT_FIELDS + ITEM_FIELDS,
+                                       SILVER_INFO_FIELDS, with_teams=False,
+                                       full_metadata=False)
+
 MATCH_COLUMNS = [
     "match_id", "game_id", "game_created_at", "game_duration_seconds", "game_mode",
     "game_type", "game_version", "queue_id", "game_date",

@@ -8,13 +8,16 @@ counts as a raw document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow.functions.times import epoch_millis_to_timestamp, utc_date_of_epoch_millis
 from arenaflow.functions.values import as_bool, as_int, as_long, trim_spaces
-from arenaflow.schemas import SILVER_DOCUMENT_SCHEMA
+from arenaflow.schemas import ITEM_FIELDS, OBJECTIVE_NAMES, SILVER_DOCUMENT_SCHEMA
+
 
 def is_json_object(body: Column) -> Column:
     """Whether a body is exactly one complete JSON object, whatever its fields hold.
@@ -74,8 +77,31 @@ def typed_participant(p: Column) -> Column:
     )
 
 
+def typed_participant_with_build(p: Column) -> Column:
+    """:func:`typed_participant` with ``build``: the item ids held at the end in
+    ascending order, joined by ``-``; empty slots (NULL or 0) are left out."""
+    held = F.filter(F.array(*[as_int(p[slot]) for slot in ITEM_FIELDS]), lambda i: i != 0)
+    return typed_participant(p).withField(
+        "build", F.array_join(F.array_sort(held).cast("array<string>"), "-"))
+
+
+def typed_team(t: Column) -> Column:
+    """One info.teams entry: its id, whether it won, the champions it banned and
+    the names of the objectives that it took first."""
+    took_first = F.array(*[F.when(as_bool(t["objectives"][name]["first"]), F.lit(name))
+                           for name in OBJECTIVE_NAMES])
+    bans = F.transform(t["bans"], lambda b: as_int(b["championId"]))
+    return F.struct(
+        as_int(t["teamId"]).alias("team_id"),
+        as_bool(t["win"]).alias("won"),
+        F.filter(bans, lambda champion: champion >= 1).alias("banned"),
+        F.array_compact(took_first).alias("took_first"),
+    )
+
+
 def match_documents(payloads: DataFrame, keep: list[str] | None = None,
-                    schema: T.StructType = SILVER_DOCUMENT_SCHEMA) -> DataFrame:
+                    schema: T.StructType = SILVER_DOCUMENT_SCHEMA,
+                    participant: Callable[[Column], Column] = typed_participant) -> DataFrame:
     """One typed row per landed body.
 
     Columns: those named in ``keep`` from the input, ``parsed``,
@@ -83,7 +109,8 @@ def match_documents(payloads: DataFrame, keep: list[str] | None = None,
     ``game_creation``, ``game_created_at``, ``game_date``, ``game_duration``,
     ``game_mode``, ``game_type``, ``game_version``, ``queue_id``,
     ``participant_entries`` (0 for a valid document without the array, NULL for
-    an invalid body) and ``participants`` (array of typed player structs).
+    an invalid body) and ``participants`` (array of typed player structs). A
+    schema with team entries adds ``teams`` (array of typed team structs).
     """
     keep = list(keep or [])
     source_cols = keep + ([] if "payload" in keep else ["payload"])
@@ -91,6 +118,8 @@ def match_documents(payloads: DataFrame, keep: list[str] | None = None,
     info = F.col("doc.info")
     creation = as_long(info["gameCreation"])
     players = info["participants"]
+    has_teams = "teams" in schema["info"].dataType.names
+    teams = [F.transform(info["teams"], typed_team).alias("teams")] if has_teams else []
     return docs.select(
         *keep,
         "parsed",
@@ -107,5 +136,6 @@ def match_documents(payloads: DataFrame, keep: list[str] | None = None,
         as_int(info["queueId"]).alias("queue_id"),
         F.when(F.col("parsed"), F.when(players.isNull(), F.lit(0)).otherwise(F.size(players)))
         .alias("participant_entries"),
-        F.transform(players, typed_participant).alias("participants"),
+        F.transform(players, participant).alias("participants"),
+        *teams,
     )

@@ -13,6 +13,7 @@ MATCH_PAYLOADS = "match_payloads"
 MATCH_REFS = "match_refs"
 LADDER_ENTRIES = "ladder_entries"
 ACCOUNTS = "accounts"
+REGIONAL_PAYLOADS = "regional_payloads"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,6 +33,12 @@ def payloads(spark: SparkSession, tables_dir: str,
     return read_table(spark, tables_dir, MATCH_PAYLOADS, columns)
 
 
+def regional_payloads(spark: SparkSession, tables_dir: str,
+                      columns: list[str] | None = None) -> DataFrame:
+    """Match documents landed from other regions: as payloads, with platform and routing."""
+    return read_table(spark, tables_dir, REGIONAL_PAYLOADS, columns)
+
+
 def match_refs(spark: SparkSession, tables_dir: str,
                columns: list[str] | None = None) -> DataFrame:
     """Match-list responses: puuid, match_id, queue_id, game_creation, list_rank, fetched_at."""
