@@ -28,6 +28,8 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1, 1])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60, 60])
 ESCAPE = 15
 TEXTS_AT_ONCE = 500
+PIECE_LIMIT = 1_000_000
+"""Pieces of text whose ids a worker remembers."""
 
 
 def pack(values: np.ndarray, bounds: np.ndarray):
@@ -113,7 +115,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     named in order too, and ``file`` numbers them.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, start = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder = text_encoder(tokenizer, PIECE_LIMIT)
+        file, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(i, TEXTS_AT_ONCE)

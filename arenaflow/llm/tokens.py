@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress, islice
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -20,7 +20,7 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 PIECE_LIMIT = 400_000
-"""Pieces that a worker remembers, at most, before it starts anew."""
+"""Pieces that a worker remembers before it forgets those that came only once."""
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
@@ -42,17 +42,30 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes lists of texts, without special tokens being added."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, piece_limit: int = PIECE_LIMIT) -> None:
         self._tokenizer = tokenizer
+        self._piece_limit = piece_limit
         self._added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._opens_piece = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ")
                                       for i in range(tokenizer.get_vocab_size())])
-        self._forget()
-
-    def _forget(self) -> None:
         self._pieces = _Pieces()  # without the space in front of each
         self._ids = np.zeros(0, np.uint32)
         self._starts = self._lengths = np.zeros(0, np.int64)
+        self._came_again = np.zeros(0, bool)  # in later texts than those they were learnt from
+
+    def _forget(self) -> None:
+        """Keep the pieces that came again since the last call, or none if those are too many."""
+        kept = np.flatnonzero(self._came_again)
+        if len(kept) > self._piece_limit // 2:
+            kept = kept[:0]
+        self._pieces = _Pieces(zip(compress(self._pieces, self._came_again.tolist()),
+                                   range(len(kept))))
+        lengths = self._lengths[kept]
+        starts = np.cumsum(lengths) - lengths
+        self._ids = self._ids[np.repeat(self._starts[kept] - starts, lengths)
+                              + np.arange(lengths.sum())]
+        self._starts, self._lengths = starts, lengths
+        self._came_again = np.zeros(len(kept), bool)
 
     def _encode_plainly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
@@ -83,7 +96,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin and end; a null is empty."""
-        if len(self._pieces) > PIECE_LIMIT:
+        if len(self._pieces) > self._piece_limit:
             self._forget()
         numbers, openings, bounds = [], [], [0]
         number = self._pieces.__getitem__
@@ -99,9 +112,12 @@ class TextEncoder:
             numbers.append(0)
             numbers.extend(map(number, rest))
             bounds.append(len(numbers))
+        known = len(self._starts)
         self._learn()
         first_ids, first_lengths = self._encode_plainly(openings)
         numbers = np.array(numbers, np.int64)
+        self._came_again = np.append(self._came_again, np.zeros(len(self._starts) - known, bool))
+        self._came_again[numbers[numbers < known]] = True
         numbers[bounds[:-1]] = len(self._starts) + np.arange(len(openings))
         lengths = np.concatenate((self._lengths, first_lengths))[numbers]
         starts = np.concatenate((self._starts, len(self._ids) + np.cumsum(first_lengths)
@@ -113,12 +129,14 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this process for a tokenizer file."""
+def text_encoder(path: str, piece_limit: int = PIECE_LIMIT) -> TextEncoder:
+    """The encoder of this process for a tokenizer file.
+
+    A larger ``piece_limit`` costs memory, about 200 bytes a piece, and saves time."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    return TextEncoder(Tokenizer.from_file(path))
+    return TextEncoder(Tokenizer.from_file(path), piece_limit)
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -44,6 +44,17 @@ def test_ids_equal_those_of_the_whole_text(tokenizer):
     assert encoder.encode([])[0].tolist() == []
 
 
+@pytest.mark.parametrize("piece_limit", [0, 20, 300])
+def test_ids_stay_right_when_pieces_are_forgotten(tokenizer, piece_limit):
+    encoder, texts = text_encoder(tokenizer, piece_limit), made_up_texts(600)
+    for i in range(0, len(texts), 25):
+        some = texts[i:i + 25] + [f"common words and number{i}"]
+        ids, bounds = encoder.encode(some)
+        for k, text in enumerate(some):
+            plain = encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert ids[bounds[k]:bounds[k + 1]].tolist() == plain, text
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 33, 60, 64])
 def test_packed_values_come_back(bits):
     rng = np.random.default_rng(bits)
