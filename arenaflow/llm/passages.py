@@ -16,7 +16,9 @@ copy. So the work is done in three shuffles:
    in a document with a smaller key; these go back to their documents.
 
 Texts are shuffled once, by chunk, and are never gathered by content, so a passage
-or text that very many documents hold costs a few bytes for each place.
+or text that very many documents hold costs a few bytes for each place. The steps
+refer to places in a chunk. Spark may deliver its rows in another order each time,
+so they are numbered and written first, and every step sorts them by number.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from arenaflow.llm.text_arrays import gram_hashes, text_slices
+from arenaflow.session import scratch_path
 
 PASSAGE = 50
 ANCHOR = 20
@@ -229,19 +233,32 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
 
     With ``whole_characters``, only characters of which all bytes are repeated are cut.
     """
-    size, rows = docs.agg(F.coalesce(F.sum(F.octet_length(text) + PASSAGE), F.lit(0)),
-                          F.count("*")).first()
+    spark = docs.sparkSession
+    path = scratch_path(spark, "passages")
+    (docs.select(F.monotonically_increasing_id().alias("number"),
+                 F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("key"),
+                 F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+     .write.parquet(path))
+    numbered = spark.read.parquet(path)
+    texts = numbered.select(F.col("row")[text].alias("text"))
+    size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text") + PASSAGE), F.lit(0)),
+                           F.count("*")).first()
     n_chunks = size // CHUNK_BYTES + rows // 500_000 + 1
     n_ranges = max(32, size // RANGE_BYTES)
-    limits = _range_limits(docs.select(text).limit(300), n_ranges)
-    chunks = docs.select(
-        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_chunks)).cast("int").alias("chunk"),
-        F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("key"),
-        F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    limits = _range_limits(texts.limit(300), n_ranges)
+    chunks = numbered.select(
+        F.pmod(F.xxhash64("number"), F.lit(n_chunks)).cast("int").alias("chunk"), "number", "key", "row")
     row_type = chunks.schema["row"].dataType.simpleString()
+    text_field = docs.columns.index(text)
+
+    def in_order(group: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """The rows of a chunk by number, their texts in one array and where each begins."""
+        group = group.sort_by("number")
+        return group, *_whole(pc.struct_field(group["row"], text_field))
 
     def anchor_codes(group: pa.Table) -> pa.Table:
-        _, of_text, hashes = find_anchors(*_whole(group["text"]))
+        _, data, bounds = in_order(group)
+        _, of_text, hashes = find_anchors(data, bounds)
         bucket = (hashes & ((np.uint64(1) << _ORDINAL_BITS) - np.uint64(1))) % np.uint64(n_ranges)
         order = np.argsort(bucket, kind="stable")
         codes, bucket = _codes(of_text, hashes)[order], bucket[order]
@@ -266,7 +283,7 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
     def sorted_runs(group: pa.Table, codes: pa.Table) -> pa.Table:
         out: dict[str, list] = {name: [] for name in _RUN}
         if len(group) and len(codes):
-            data, bounds = _whole(group["text"])
+            group, data, bounds = in_order(group)
             places, of_text, hashes = find_anchors(data, bounds)
             wanted = np.isin(_codes(of_text, hashes), np.concatenate(_arrays(codes["codes"], np.uint64)))
             places, of_text = places[wanted], of_text[wanted]
@@ -319,7 +336,7 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
                          "found": pa.array([p[2] for p in parts], pa.binary())})
 
     def cut(group: pa.Table, repeats: pa.Table) -> pa.Table:
-        data, bounds = _whole(group["text"])
+        group, data, bounds = in_order(group)
         change = np.zeros(len(data) + 1, np.int32)
         if len(repeats):
             places = np.concatenate(_arrays(repeats["places"], np.uint32)).astype(np.int64)

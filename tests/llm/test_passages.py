@@ -6,6 +6,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from arenaflow.llm.passages import (PASSAGE, front_code, front_decode, merge_runs,
                                     with_repeated_passages, without_repeated_passages)
@@ -60,6 +62,18 @@ def test_spans_and_rest_equal_a_plain_search(spark):
     assert sorted(found, key=repr) == sorted(plain_cut(rows), key=repr)
 
 
+def test_rows_of_a_group_may_come_in_any_order(spark, monkeypatch):
+    def mixed(group):
+        return group.take(np.random.default_rng().permutation(len(group)))
+
+    one, two = GroupedData.applyInArrow, PandasCogroupedOps.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda self, f, schema: one(
+        self, lambda group: f(mixed(group)), schema))
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", lambda self, f, schema: two(
+        self, lambda left, right: f(mixed(left), mixed(right)), schema))
+    test_spans_and_rest_equal_a_plain_search(spark)
+
+
 def test_documents_keep_whole_characters_and_their_columns(spark):
     text = "é" * 60
     docs = spark.createDataFrame([(1, text, "a", "b"), (2, "x" + text[:25] + "ü", "a", "b"),
