@@ -41,6 +41,8 @@ WIDTH = PASSAGE + BEFORE
 CHUNK_BYTES = 1 << 20
 RANGE_BYTES = 8 << 20
 """There is a range of suffixes for about every so many bytes of text."""
+PASSAGES_PER_RANGE = 50
+"""The ranges are cut as estimated from about so many passages for each."""
 
 _ORDINAL_BITS = np.uint64(20)
 _LAST = np.iinfo(np.int64).max
@@ -240,12 +242,12 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
                  F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
      .write.parquet(path))
     numbered = spark.read.parquet(path)
-    texts = numbered.select(F.col("row")[text].alias("text"))
+    texts = numbered.select("number", F.col("row")[text].alias("text"))
     size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text") + PASSAGE), F.lit(0)),
                            F.count("*")).first()
     n_chunks = size // CHUNK_BYTES + rows // 500_000 + 1
     n_ranges = max(32, size // RANGE_BYTES)
-    limits = _range_limits(texts.limit(300), n_ranges)
+    limits = _range_limits(texts, size, n_ranges)
     chunks = numbered.select(
         F.pmod(F.xxhash64("number"), F.lit(n_chunks)).cast("int").alias("chunk"), "number", "key", "row")
     row_type = chunks.schema["row"].dataType.simpleString()
@@ -295,9 +297,9 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
             distinct, string = np.unique(strings.view(f"S{WIDTH}").ravel(), return_inverse=True)
             order = np.argsort(string, kind="stable")
             string, places, keys = string[order], places[order], group["key"].to_numpy()[of_text[order]]
-            to = np.searchsorted(limits, distinct.astype("S8"), "right")
+            to = np.searchsorted(limits, distinct.astype(f"S{ANCHOR}"), "right")
             distinct = np.frombuffer(distinct.tobytes(), np.uint8).reshape(-1, WIDTH)
-            for number, part in _pieces(to, n_ranges):
+            for number, part in _pieces(to, len(limits) + 1):
                 shared, rest = front_code(distinct[part])
                 here = slice(*np.searchsorted(string, [part.start, part.stop]))
                 for name, value in zip(_RUN, (
@@ -382,16 +384,34 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
 _RUN = ["range", "chunk", "shared", "rest", "string", "places", "keys"]
 
 
-def _range_limits(some: DataFrame, n_ranges: int) -> np.ndarray:
-    """First bytes at which the ranges of suffixes begin, even for the texts of ``some``.
+def _anchor_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first ``ANCHOR`` bytes of the suffix at each passage's anchor, as they are sorted."""
+    for batch in batches:
+        data = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8)
+        if len(data):
+            first = np.arange(0, len(data), PASSAGE)
+            hashes = gram_hashes(data, ANCHOR)[first[:, None] + np.arange(BEFORE + 1)]
+            heads = data[(first + hashes.argmin(1))[:, None] + np.arange(ANCHOR)] + 1
+            yield pa.RecordBatch.from_arrays([pa.array(map(bytes, heads), pa.binary())], ["head"])
 
-    They decide how evenly the work is spread, not what is found.
+
+def _range_limits(texts: DataFrame, size: int, n_ranges: int) -> np.ndarray:
+    """First bytes at which the ranges of suffixes begin, even for passages from all texts.
+
+    Suffixes that share an anchor stay in one range, as no limit is longer than it.
+    The limits decide how evenly the work is spread, not what is found.
     """
-    data, bounds = _whole(some.toArrow()[0])
-    places, _, _ = find_anchors(data, bounds)
-    padded = np.concatenate((data + 1, np.zeros(8, np.uint8)))
-    heads = np.sort(padded[places[:, None] + np.arange(8)].view("S8").ravel())
-    return heads[np.arange(1, n_ranges) * len(heads) // n_ranges] if len(heads) else heads
+    step = F.lit(size // (n_ranges * PASSAGES_PER_RANGE) + 1)
+    first = F.pmod(F.xxhash64("number"), step) + 1
+    last = (F.octet_length("text") - PASSAGE + 1).cast("long")
+    data = F.col("text").cast("binary")
+    some = texts.where(first <= last).select(F.explode(F.transform(
+        F.sequence(first, last, step),
+        lambda place: F.substr(data, place.cast("int"), F.lit(PASSAGE)))))
+    ranges = (some.mapInArrow(_anchor_heads, "head binary").repartitionByRange(n_ranges, "head")
+              .groupBy(F.spark_partition_id()).agg(F.min("head").alias("head")))
+    heads = [bytes(row.head) for row in ranges.select("head").collect()]
+    return np.array(sorted(heads)[1:], f"S{ANCHOR}")
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

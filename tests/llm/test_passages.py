@@ -74,6 +74,27 @@ def test_rows_of_a_group_may_come_in_any_order(spark, monkeypatch):
     test_spans_and_rest_equal_a_plain_search(spark)
 
 
+def test_suffixes_are_spread_whatever_the_first_rows_hold(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("абвгдежзиклмнопрст", k=400)) for _ in range(150)]
+    rows = [(i, None if i % 2 else "too short") for i in range(400)]
+    rows += [(400 + i, text) for i, text in enumerate(texts + texts)]
+    apply = GroupedData.applyInArrow
+
+    def bounded(f):
+        def checked(group):
+            if "shared" in group.column_names:
+                assert sum(len(run.as_py()) for run in group["shared"]) < 2000
+            return f(group)
+        return checked
+
+    monkeypatch.setattr(GroupedData, "applyInArrow",
+                        lambda self, f, schema: apply(self, bounded(f), schema))
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in rows], SCHEMA).coalesce(1)
+    cut = [r.doc_id for r in with_repeated_passages(docs).where("size(spans) > 0").collect()]
+    assert sorted(cut) == list(range(550, 700))
+
+
 def test_documents_keep_whole_characters_and_their_columns(spark):
     text = "é" * 60
     docs = spark.createDataFrame([(1, text, "a", "b"), (2, "x" + text[:25] + "ü", "a", "b"),
