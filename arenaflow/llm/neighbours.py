@@ -1,7 +1,8 @@
 """Nearest vectors along several shifted Hilbert curves.
 
 Each curve orders all vectors by the Hilbert index of a random, shifted
-projection. Near vectors tend to be close on some of the curves, so a query is
+projection, and vectors in the same cell of the grid by their place along one
+line, so that a dense cell can be divided. Near vectors tend to be close on some of the curves, so a query is
 compared with the vectors in a window around it on each curve, by their exact
 distance, and the nearest of all windows are kept.
 """
@@ -61,15 +62,22 @@ class Curves:
         self._step = 8 * spread / (1 << BITS)
         self._shifts = rng.uniform(-0.5, 0.5, (CURVES, kept)) * self._step
         self.ranges = ranges
-        self._limits = [np.quantile(self._index(curve, sample), np.arange(1, ranges) / ranges,
-                                    method="nearest") for curve in range(CURVES)]
-
-    def _index(self, curve: int, vectors: np.ndarray) -> np.ndarray:
-        place = vectors @ self._projections[curve] + self._shifts[curve] - self._low
-        return hilbert_index(np.clip(place / self._step, 0, (1 << BITS) - 1).astype(np.int64), BITS)
+        # Copies would repeat a limit, and no vector is in the range between equal limits.
+        sample = np.unique(sample, axis=0)
+        cuts = np.unique(np.arange(1, ranges) * len(sample) // ranges)
+        self._limits = [np.unique(np.sort(self._order(curve, sample))[cuts[cuts > 0]])
+                        for curve in range(CURVES)]
+
+    def _order(self, curve: int, vectors: np.ndarray) -> np.ndarray:
+        """Hilbert index and place in the cell as one complex number; these sort by both parts."""
+        # Summed row by row: equal vectors get equal places, whatever they come with.
+        place = np.einsum("ij,jk->ik", vectors, self._projections[curve])
+        place += self._shifts[curve] - self._low
+        cells = np.clip(place / self._step, 0, (1 << BITS) - 1).astype(np.int64)
+        return hilbert_index(cells, BITS) + 1j * place[:, 0]
 
     def range_of(self, curve: int, vectors: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._limits[curve], self._index(curve, vectors), "right")
+        return np.searchsorted(self._limits[curve], self._order(curve, vectors), "right")
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:

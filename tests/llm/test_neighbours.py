@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from arenaflow.llm.neighbours import hilbert_index, nearest_vectors
+from arenaflow.llm.neighbours import CURVES, Curves, hilbert_index, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -16,6 +16,18 @@ def test_hilbert_curve_visits_neighbouring_cells():
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(1) == 1).all()
 
 
+def test_ranges_divide_a_tight_cluster_and_none_is_empty():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 24))
+    vectors[:2000] = vectors[0] + 1e-4 * rng.normal(size=(2000, 24))
+    vectors[2000:3000] = vectors[2000]
+    curves = Curves(vectors, 50)
+    distinct = np.delete(vectors, np.arange(2001, 3000), axis=0)
+    for curve in range(CURVES):
+        rows = np.bincount(curves.range_of(curve, distinct), minlength=50)
+        assert 0 < rows.min() and rows.max() <= 2 * len(distinct) / 50
+
+
 def test_recall_and_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 24)).astype(np.float32)
