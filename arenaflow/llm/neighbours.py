@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 CURVES = 32
 PROJECTED_DIMENSIONS = 16
 BITS = 3
-WINDOW = 0.01
-"""Share of all vectors on either side of a query, on each curve, at least."""
+WINDOW = 0.03
+"""Share of all ranges that a query is compared with, on each curve, at least."""
 SAMPLE_ROWS = 20_000
 """The curves are cut into ranges of equal size as estimated from so many vectors."""
 ROWS_PER_RANGE = 50_000
@@ -80,6 +80,11 @@ class Curves:
         return np.searchsorted(self._limits[curve], self._order(curve, vectors), "right")
 
 
+def window_reach(ranges: int) -> int:
+    """How many ranges on either side of its own a query is compared with."""
+    return max(1, int(np.ceil((ranges * WINDOW - 1) / 2)))
+
+
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
 
@@ -130,7 +135,7 @@ def nearest_vectors(vectors: DataFrame, query_ids: Callable[[Column], Column], k
         sample = np.zeros((1, size))
     n = usable.count()
     curves = Curves(sample, max(1, min(100, n // 100), n // ROWS_PER_RANGE))
-    reach = int(np.ceil(curves.ranges * WINDOW))
+    reach = window_reach(curves.ranges)
 
     same = Window.partitionBy("vector").orderBy("id")
     compared = (usable.distinct().withColumn("_n", F.row_number().over(same))

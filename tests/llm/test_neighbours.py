@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from arenaflow.llm.neighbours import CURVES, Curves, hilbert_index, nearest_vectors
+from arenaflow.llm import neighbours
+from arenaflow.llm.neighbours import (CURVES, Curves, hilbert_index, nearest_vectors,
+                                      window_reach)
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -54,6 +56,13 @@ def test_recall_and_scores(spark):
     assert [i for _, i in near[100]] == [99, 101, 102, 103, 104]
 
 
+def test_window_holds_its_share_at_every_size(spark, monkeypatch):
+    for ranges in (20, 100, 101, 150, 600, 20_000):
+        assert (2 * window_reach(ranges) + 1) / ranges >= 0.03
+    monkeypatch.setattr(neighbours, "ROWS_PER_RANGE", 10)
+    test_recall_and_scores(spark)
+
+
 def test_few_and_no_vectors(spark):
     docs = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.0, 1.0], "")], SCHEMA)
     found = nearest_vectors(docs, lambda vec_id: vec_id == 0).collect()
