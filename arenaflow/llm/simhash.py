@@ -89,6 +89,15 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _grouped(rows: DataFrame, value: Column) -> DataFrame:
+    """``fingerprint``, its smallest ``value`` as ``least`` and the ``group`` it is linked to."""
+    groups = connected_components(near_fingerprints(rows))
+    least = rows.groupBy("fingerprint").agg(F.min(value).alias("least"))
+    # Every fingerprint's component: that of its links or, without any, its own.
+    return least.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` and ``component`` of every row.
 
@@ -102,11 +111,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     (docs.select(F.col(key).alias("key"), simhash(F.col(text)).alias("fingerprint"))
      .write.parquet(path + "/documents"))
     rows = spark.read.parquet(path + "/documents")
-    groups = connected_components(near_fingerprints(rows))
-    least = rows.groupBy("fingerprint").agg(F.min("key").alias("least"))
-    # Every fingerprint's component: that of its links or, without any, its own.
-    joined = least.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
+    joined = _grouped(rows, F.col("key"))
     smallest = joined.groupBy("group").agg(F.min("least").alias("component"))
     joined.join(smallest, "group").select("fingerprint", "component").write.parquet(
         path + "/components")
@@ -117,10 +122,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each near-duplicate class: that with the smallest key.
 
-    Of rows that share this key, one stays. The columns are those of ``docs``.
+    A null key counts as larger than all others. Of rows of a class that share
+    the smallest key, one stays. The columns are those of ``docs``.
     """
-    classes = near_duplicate_classes(docs, key, text)
-    kept = classes.where(F.col(key).eqNullSafe(F.col("component"))).select(
-        F.col(key).alias("_kept")).distinct()
-    return (docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates([key]))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "simhash")
+    (docs.select(F.monotonically_increasing_id().alias("number"), F.col(key).alias("key"),
+                 simhash(F.col(text)).alias("fingerprint"),
+                 F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+     .write.parquet(path))
+    rows = spark.read.parquet(path)
+    by_key = F.struct(F.col("key").isNull().alias("unknown"), "key", "number")
+    kept = (_grouped(rows, by_key).groupBy("group").agg(F.min("least").alias("least"))
+            .select("least.number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -94,3 +94,12 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.component for r in found} == plain_classes(
         [x for x in links if x[0] != x[1]], nodes)
     assert len(found) == len(nodes)
+
+
+def test_different_texts_stay_whatever_their_keys(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("ash", "birch", "cedar", "elm")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]),
+            (8, texts[3]), (None, texts[3])]
+    found = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], key=repr)
