@@ -82,8 +82,10 @@ def _whole(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    """The numbers that each value of a binary column holds."""
-    return [np.frombuffer(value.as_buffer(), kind) for value in column]
+    """The numbers that each value of a binary column, made by ``_binary``, holds."""
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(value.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+            for value in column]
 
 
 def _pieces(order: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
@@ -212,7 +214,11 @@ def repeats_around(strings: np.ndarray, prefixes: np.ndarray, context: np.ndarra
 
 
 def _binary(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values).tobytes()
+    """The first bytes of all numbers, then their second bytes and so on.
+
+    High bytes are mostly alike, so a shuffle compresses them well in this order.
+    """
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def with_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,7 +246,7 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
     (docs.select(F.monotonically_increasing_id().alias("number"),
                  F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("key"),
                  F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-     .write.parquet(path))
+     .write.parquet(path, compression="zstd"))
     numbered = spark.read.parquet(path)
     texts = numbered.select("number", F.col("row")[text].alias("text"))
     size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text") + PASSAGE), F.lit(0)),

@@ -130,7 +130,7 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     (docs.select(F.monotonically_increasing_id().alias("number"), F.col(key).alias("key"),
                  simhash(F.col(text)).alias("fingerprint"),
                  F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-     .write.parquet(path))
+     .write.parquet(path, compression="zstd"))
     rows = spark.read.parquet(path)
     by_key = F.struct(F.col("key").isNull().alias("unknown"), "key", "number")
     kept = (_grouped(rows, by_key).groupBy("group").agg(F.min("least").alias("least"))
