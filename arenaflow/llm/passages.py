@@ -309,7 +309,8 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
                 shared, rest = front_code(distinct[part])
                 here = slice(*np.searchsorted(string, [part.start, part.stop]))
                 for name, value in zip(_RUN, (
-                        number, group["chunk"][0].as_py(), _binary(shared), _binary(rest),
+                        number, group["chunk"][0].as_py(), _binary(shared),
+                        pa.compress(rest.tobytes(), "zstd", asbytes=True),
                         _binary((string[here] - part.start).astype(np.uint32)),
                         _binary(places[here].astype(np.uint32)), _binary(keys[here]))):
                     out[name].append(value)
@@ -319,7 +320,9 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
     def merged(group: pa.Table) -> pa.Table:
         runs = _arrays(group["shared"], np.uint8)
         shared = np.concatenate(runs)
-        strings = front_decode(shared, np.concatenate(_arrays(group["rest"], np.uint8)))
+        rest = [pa.decompress(value.as_buffer(), WIDTH * len(run) - int(run.sum(dtype=np.int64)), "zstd")
+                for value, run in zip(group["rest"], runs)]
+        strings = front_decode(shared, np.concatenate([np.frombuffer(r, np.uint8) for r in rest]))
         ends = np.cumsum([len(run) for run in runs])
         packed = strings.tobytes()
         order, prefixes = merge_runs([packed[i:i + WIDTH] for i in range(0, len(packed), WIDTH)],
