@@ -19,13 +19,34 @@ from arenaflow.functions.values import as_bool, as_int, as_long, trim_spaces
 from arenaflow.schemas import ITEM_FIELDS, OBJECTIVE_NAMES, SILVER_DOCUMENT_SCHEMA
 
 
+# Plain JSON only: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _with_end_mark(body: Column, schema: T.StructType) -> Column:
+    """The parsed elements of ``[body, {"_end": hash of body}]``.
+
+    The parser stops at the end of the first value, so it does not notice text
+    after an object. Only a body that is exactly one value leaves two elements
+    of which the second holds the body's own hash."""
+    marked = F.concat(F.lit("["), body, F.lit(',{"_end":"'), F.xxhash64(body).cast("string"),
+                      F.lit('"}]'))
+    element = T.StructType([*schema.fields, T.StructField("_end", T.StringType())])
+    return F.from_json(marked, T.ArrayType(element), STRICT_JSON)
+
+
+def _is_whole_object(elements: Column, body: Column) -> Column:
+    return F.coalesce((F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull()
+                      & (F.get(elements, F.lit(1))["_end"] == F.xxhash64(body).cast("string")),
+                      F.lit(False))
+
+
 def is_json_object(body: Column) -> Column:
     """Whether a body is exactly one complete JSON object, whatever its fields hold.
 
-    The body is parsed as the only element of an array, so text after the
-    object, a second object or a comma makes it invalid."""
-    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).cast("array<variant>")
-    return F.coalesce(body.rlike(r"^\s*\{") & (F.size(elements) == 1), F.lit(False))
+    A name may occur twice in it. Text after the object, a second object or a
+    comma makes it invalid."""
+    return _is_whole_object(_with_end_mark(body, T.StructType([])), body)
 
 
 def spread_for_parsing(payloads: DataFrame) -> DataFrame:
@@ -48,11 +69,11 @@ def with_document(payloads: DataFrame, body: str = "payload",
     once per reference, but it cannot push them below a generator. Each body
     is therefore parsed exactly once."""
     spread = spread_for_parsing(payloads)
-    raw = spread.select(*spread.columns,
-                        F.explode(F.array(F.when(is_json_object(F.col(body)),
-                                                 F.from_json(F.col(body), schema)))).alias("doc"))
-    return (raw
-            .withColumn("parsed", F.col("doc").isNotNull()))
+    raw = spread.select(*spread.columns, F.explode(F.array(
+        _with_end_mark(F.col(body), schema))).alias("_elements"))
+    whole = _is_whole_object(F.col("_elements"), F.col(body))
+    return (raw.withColumn("doc", F.when(whole, F.get("_elements", F.lit(0)).dropFields("_end")))
+            .withColumn("parsed", F.col("doc").isNotNull()).drop("_elements"))
 
 
 def typed_participant(p: Column) -> Column:

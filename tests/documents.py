@@ -1,7 +1,6 @@
 """Builders of small match documents for tests.
 
-Players, ids and numbers are made up for the tests, but for four stat lines whose
-derived values are known from real use."""
+Players, ids and numbers are made up for the tests."""
 
 from __future__ import annotations
 
@@ -11,9 +10,9 @@ from datetime import date, datetime
 
 # (kills, deaths, assists, lane minions, neutral minions, damage) per seat
 _STATS = [
-    (6, 5, 9, 176, 8, 18842), (3, 4, 7, 150, 4, 15000), (12, 3, 14, 201, 8, 25100),
-    (1, 6, 10, 40, 2, 8000), (2, 6, 20, 32, 0, 6500), (4, 7, 5, 160, 10, 17000),
-    (5, 8, 8, 20, 132, 14780), (7, 5, 6, 180, 6, 21000), (3, 9, 4, 140, 3, 12000),
+    (6, 5, 9, 176, 8, 18842), (3, 4, 7, 150, 4, 15000), (10, 3, 7, 188, 13, 23456),
+    (1, 6, 10, 40, 2, 8000), (1, 7, 19, 28, 1, 7100), (4, 7, 5, 160, 10, 17000),
+    (9, 8, 12, 25, 119, 13900), (7, 5, 6, 180, 6, 21000), (3, 9, 4, 140, 3, 12000),
     (0, 0, 12, 30, 1, 5000),
 ]
 POSITIONS = ["TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY"]

@@ -5,13 +5,16 @@ All documents and damaged texts here are made up for the tests.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from arenaflow.functions.values import as_int, as_long
 from arenaflow.operators import approx, metrics
+from arenaflow.operators.reports import malformed_payloads
 from arenaflow.plans import refresh
-from arenaflow.sources.payloads import is_json_object
+from arenaflow.sources.payloads import is_json_object, with_document
 from arenaflow.streaming import jobs
 from tests.documents import document, rows
 
@@ -28,10 +31,17 @@ def table_set(root):
     ('{"a": 1}', True), (' {"metadata": "text", "info": [1]} \n', True), ("{}", True),
     ("", False), (None, False), ("{", False), ('{"a": 1', False), ('{"a": 1} {"b": 2}', False),
     ('{"a": 1},{"b": 2}', False), ('{"a": 1} junk}', False), ("{'a': 1}", False),
-    ('{"a": NaN}', False), ("[{}]", False), ("7", False), ("null", False)])
+    ('{"a": NaN}', False), ("[{}]", False), ("7", False), ("null", False), ('{"a": 1}]', False),
+    ('{"a": 1}],[{"b": 1}', False), ('{"a": 1},', False), ('{"a": 1, "a": 2}', True),
+    ('{"info": {"gameId": 01}}', False), ('{"a": "\\x"}', False)])
 def test_only_one_complete_object_is_valid(spark, body, valid):
-    row = spark.createDataFrame([(body,)], "body string").select(is_json_object(F.col("body")))
-    assert row.first()[0] is valid
+    """The bodies are made up; many are damaged on purpose."""
+    row = spark.createDataFrame([(body,)], "payload string")
+    assert row.select(is_json_object(F.col("payload"))).first()[0] is valid
+    assert with_document(row).first()["parsed"] is valid
+    landed = row.select(F.lit("NA1_1").alias("match_id"), F.lit("r").alias("run_id"),
+                        F.lit(datetime(2026, 2, 2)).alias("landed_at"), "payload")
+    assert malformed_payloads(landed).count() == (not valid)
 
 
 def test_only_plain_integers_are_numbers(spark):

@@ -28,10 +28,10 @@ def test_valid_match_golden_values(spark):
     by_seat = {p.participant_id: p for p in players}
     assert by_seat[1].game_version == "16.1.1"
     assert (by_seat[1].kda, by_seat[1].cs, by_seat[1].damage_per_minute) == (3.0, 184, 613.75)
-    assert (by_seat[3].kda, by_seat[3].cs, by_seat[3].damage_per_minute) == (8.67, 209, 817.59)
-    assert (by_seat[5].kda, by_seat[5].damage_per_minute) == (3.67, 211.73)
-    # 13 / 8 = 1.625 exactly: half away from zero gives 1.63, not 1.62
-    assert (by_seat[7].kda, by_seat[7].cs, by_seat[7].damage_per_minute) == (1.63, 152, 481.43)
+    assert (by_seat[3].kda, by_seat[3].cs, by_seat[3].damage_per_minute) == (5.67, 201, 764.04)
+    assert (by_seat[5].kda, by_seat[5].damage_per_minute) == (2.86, 231.27)
+    # 21 / 8 = 2.625 exactly: half away from zero gives 2.63, not 2.62
+    assert (by_seat[7].kda, by_seat[7].cs, by_seat[7].damage_per_minute) == (2.63, 144, 452.77)
     # no deaths: kda is kills + assists
     assert by_seat[10].kda == 12.0
     m = matches[0]
