@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.operators import approx, cleaning, metrics, player_play, reconcile, team_play
+from arenaflow.operators import (
+    approx, cleaning, metrics, player_play, reconcile, strength, team_play,
+)
 from arenaflow.sources import tables
 
 
@@ -120,6 +122,13 @@ def team_objective_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_play.team_objective_win_rates(_matches_with_teams(spark, tables_dir))
 
 
+def champion_strength_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each champion changes its team's odds of winning, CLASSIC matches."""
+    players = cleaning.participants_with_teams(tables.payloads(spark, tables_dir))
+    decided = team_play.with_winner(players.filter(F.col("game_mode") == cleaning.GATED_MODE))
+    return strength.champion_strength(decided)
+
+
 def champion_item_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final item sets per champion and version, over the matches of all regions."""
     bodies = tables.payloads(spark, tables_dir, ["payload"]).unionByName(

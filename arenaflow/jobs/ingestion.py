@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenaflow.operators import ingest
+from arenaflow.operators import cleaning, discovery, ingest
 from arenaflow.operators.ingest import CohortParams
 from arenaflow.session import ensure_checkpoint_dir
 from arenaflow.sources import tables
@@ -104,3 +104,11 @@ def multi_cohort_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.discovery_per_list(ladder, refs, _store_ids(spark, tables_dir),
                                      PARAMS.players, PARAMS.matches_per_player,
                                      PARAMS.match_queue)
+
+
+def snowball_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player whom ranked matches link to the cohort, and whose lists are still to fetch."""
+    refs = tables.match_refs(spark, tables_dir, ["puuid", "match_id", "queue_id"])
+    seats = cleaning.silver_participants(tables.payloads(spark, tables_dir))
+    return discovery.snowball_players(select_cohort(spark, tables_dir), refs, seats,
+                                      PARAMS.match_queue)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenaflow.operators import cleaning, reports
+from arenaflow.operators import cleaning, fields, reports
 from arenaflow.session import scratch_path
 from arenaflow.sources import tables
 
@@ -56,3 +56,9 @@ def account_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ladder_division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and health of each ladder list."""
     return reports.ladder_division_summary(tables.ladder(spark, tables_dir))
+
+
+def document_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the landed documents hold, with which JSON types and since when."""
+    return fields.document_field_profile(
+        tables.payloads(spark, tables_dir, ["landed_at", "payload"]))

@@ -272,6 +272,13 @@ def matches_with_teams(payloads: DataFrame) -> DataFrame:
     return matches_of(decide(_project_usable(documents, ["teams"])), extra=["teams"])
 
 
+def participants_with_teams(payloads: DataFrame) -> DataFrame:
+    """Silver participants with ``game_mode`` and ``teams`` of their match."""
+    documents = usable_documents(payloads, schema=TEAM_DOCUMENT_SCHEMA)
+    return participants_of(decide(_project_usable(documents, ["teams"])),
+                           extra=[F.col("match.game_mode"), F.col("match.teams")])
+
+
 def participants_with_builds(payloads: DataFrame) -> DataFrame:
     """Silver participants with ``build``, the final items of the surviving entry."""
     documents = usable_documents(payloads, schema=ITEM_DOCUMENT_SCHEMA,

@@ -95,3 +95,20 @@ SELECT queue, tier, division, CAST(count(*) AS BIGINT) AS entries,
   {ratio_sql('sum(league_points)', 'count(league_points)', 2)} AS average_league_points,
   {ratio_sql('sum(wins)', 'sum(wins + losses)', 4)} AS season_win_rate
 FROM ladder_entries GROUP BY queue, tier, division"""
+
+# For documents whose field names hold no characters that DuckDB quotes in a path.
+DOCUMENT_FIELD_PROFILE_SQL = """
+WITH objects AS (
+  SELECT row_number() OVER () AS document, landed_at, CASE WHEN json_valid(payload)
+    AND json_type(payload) = 'OBJECT' THEN payload ELSE '{}' END AS payload
+  FROM match_payloads
+), found AS (
+  SELECT DISTINCT document, landed_at,
+    regexp_replace(substr(t.fullkey, 3), '\\[\\d+\\]', '[]', 'g') AS path,
+    CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM objects, json_tree(payload) t WHERE t.fullkey <> '$'
+)
+SELECT path, json_type, CAST(count(*) AS BIGINT) AS documents, min(landed_at) AS first_landed_at,
+  max(landed_at) AS last_landed_at
+FROM found GROUP BY path, json_type"""

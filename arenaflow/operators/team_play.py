@@ -22,6 +22,12 @@ def _team_won(team_id: int) -> Column:
                       F.lit(False))
 
 
+def with_winner(rows: DataFrame) -> DataFrame:
+    """Rows of matches that exactly one side won, with ``blue_won``."""
+    blue, red = _team_won(BLUE_TEAM), _team_won(RED_TEAM)
+    return rows.withColumn("blue_won", blue).filter(blue != red)
+
+
 def side_win_rates(matches: DataFrame) -> DataFrame:
     """Win rate of the blue and the red side per queue and game version.
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["match_payloads", "match_refs", "ladder_entries", "accounts"]
+TABLES = ["match_payloads", "match_refs", "ladder_entries", "accounts", "regional_payloads"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
