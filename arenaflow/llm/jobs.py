@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arenaflow.llm import (language_id, mixing, neighbours, packing, passages, quality, repetition,
-                           sharding, simhash, token_files)
+from arenaflow.llm import (collocations, language_id, mixing, neighbours, packing, passages,
+                           quality, repetition, sharding, simhash, token_files)
 from arenaflow.llm.tokens import default_tokenizer
 from arenaflow.session import scratch_path
 from arenaflow.sources.tables import read_table
@@ -107,3 +107,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two or three words in each language."""
+    docs = read_table(spark, tables_dir, "documents", ["text", "lang"])
+    language = F.coalesce("lang", F.lit("und"))
+    return collocations.collocations(docs, group=language).withColumnRenamed("group", "lang")
