@@ -8,42 +8,90 @@ counts of all shorter phrases are sums over the last columns, which ROLLUP adds
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from arenaflow.llm.text_arrays import text_slices
 from arenaflow.session import scratch_path
 
 #: Characters that end a piece of text; no phrase reaches over one.
-BREAKS = ".,;:!?\n\x0b\f\r"
+BREAKS = b".,;:!?\n\x0b\f\r"
+COMBINED_BYTES = 1 << 22
+"""Equal windows are combined within so much text before they are shuffled."""
+
+_IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
+_IN_WORD = ~_IS_BREAK & ~np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def _word_columns(max_words: int) -> list[str]:
     return [f"word_{i}" for i in range(1, max_words + 1)]
 
 
+def _count_windows(groups: np.ndarray, data: np.ndarray, bounds: np.ndarray,
+                   max_words: int) -> tuple[np.ndarray, list[pa.Array], np.ndarray]:
+    """The different windows of some texts in alphabetical order: groups, words and counts."""
+    inside = _IN_WORD[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | np.concatenate(([True], ~inside[:-1]))))
+    ends = np.flatnonzero(inside & (edge[1:] | np.concatenate((~inside[1:], [True])))) + 1
+    text = np.searchsorted(bounds, starts, "right") - 1
+    piece = np.cumsum(_IS_BREAK[data])[starts] + text
+
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)),
+                                             pa.py_buffer(_LOWER[data[inside]])).dictionary_encode()
+    by_name = pc.array_sort_indices(words.dictionary).to_numpy()
+    rank = np.empty(len(by_name), np.int64)
+    rank[by_name] = np.arange(1, len(by_name) + 1)
+    columns = [groups[text], rank[words.indices.to_numpy()]]
+    for i in range(1, max_words):
+        column = np.zeros(len(starts), np.int64)
+        column[:-i] = np.where(piece[i:] == piece[:-i], columns[1][i:], 0)
+        columns.append(column)
+
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    first = np.ones(len(order), bool)
+    first[1:] = reduce(np.logical_or, [c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(first)
+    names = pa.concat_arrays([pa.array([None], pa.large_string()), words.dictionary.take(by_name)])
+    return (columns[0][first], [names.take(pa.array(c[first])) for c in columns[1:]],
+            np.diff(np.append(first, len(order))))
+
+
 def longest_windows(docs: DataFrame, text: str, group: Column, max_words: int) -> DataFrame:
-    """One row per word of each text: its group, the word and those that follow it.
+    """The windows of all texts: group, ``word_1`` and those that follow it, and n.
 
     Words are in lower case (only A-Z change) and consist of anything but spaces,
-    tabs and ``BREAKS``. Columns after the end of a piece are null."""
-    to_break = "\n" * len(BREAKS)
-    plain = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase + BREAKS,
-                        ascii_lowercase + to_break)
-    tokens = F.split(F.replace(plain, F.lit("\n"), F.lit(" \n ")), "[ \t]+")
+    tabs and ``BREAKS``. Columns after the end of a piece are null. Equal windows
+    are combined within a few megabytes of text, so a window may have many rows;
+    their order makes them compress well."""
     names = _word_columns(max_words)
-    leads = F.arrays_zip(*[F.slice("tokens", F.lit(i), F.size("tokens")).alias(name)
-                           for i, name in enumerate(names, 1)])
-    rows = (docs.select(group.alias("group"), tokens.alias("tokens"))
-            .select("group", F.explode(leads).alias("window")))
+    schema = ", ".join(["group string", *[f"{name} string" for name in names], "n bigint"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).dictionary_encode()
+            groups, done = keys.indices.to_numpy(), 0
+            for data, bounds in text_slices(batch.column(1), COMBINED_BYTES):
+                here = groups[done:done + len(bounds) - 1]
+                done += len(here)
+                found, words, n = _count_windows(here, data, bounds, max_words)
+                if len(n):
+                    yield pa.RecordBatch.from_arrays(
+                        [keys.dictionary.take(pa.array(found)).cast(pa.string()),
+                         *[w.cast(pa.string()) for w in words], pa.array(n)],
+                        names=["group", *names, "n"])
 
-    columns, unbroken = [], F.lit(True)
-    for name in names:
-        token = F.col("window")[name]
-        unbroken = unbroken & (token != "") & (token != "\n")
-        columns.append(F.when(unbroken, token).alias(name))
-    return rows.select("group", *columns).where(F.col(names[0]).isNotNull())
+    return docs.select(group.alias("group"), F.col(text).alias("text")).mapInArrow(count, schema)
 
 
 def phrase_counts(windows: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -51,11 +99,17 @@ def phrase_counts(windows: DataFrame, max_words: int, min_count: int) -> DataFra
 
     ``words`` is an array; the empty one has the number of all words of the group."""
     names = _word_columns(max_words)
-    counted = windows.groupBy("group", *names).agg(F.count(F.lit(1)).alias("n"))
-    # A rare longest phrase only matters as part of the sums of shorter ones.
-    last = F.when(F.col("n") >= min_count, F.col(names[-1])).alias(names[-1])
-    sums = counted.select("group", *names[:-1], last, "n").rollup("group", *names).agg(
-        F.sum("n").alias("n"), F.grouping_id().alias("_left_out"))
+    start = ["group", *names[:-1]]
+    # All windows with the same start meet in one task, which sees the whole counts of both.
+    counted = windows.repartition(*start).groupBy(*start, names[-1]).agg(F.sum("n").alias("n"))
+    of_start = F.sum("n").over(Window.partitionBy(*start))
+    # What is rare only matters as part of the sums of shorter phrases.
+    common = counted.withColumn("_of_start", of_start).select(
+        "group", *names[:-2],
+        *[F.when(F.col("_of_start") >= min_count, F.col(c)).alias(c) for c in names[-2:-1]],
+        F.when(F.col("n") >= min_count, F.col(names[-1])).alias(names[-1]), "n")
+    sums = common.rollup("group", *names).agg(F.sum("n").alias("n"),
+                                              F.grouping_id().alias("_left_out"))
     length = reduce(lambda rest, k: F.when(F.col("_left_out") == 2 ** (max_words - k) - 1, k)
                     .otherwise(rest), range(max_words + 1), F.lit(None))
     words = F.slice(F.array(*names), F.lit(1), F.col("_length"))
