@@ -21,7 +21,7 @@ from arenaflow.session import scratch_path
 
 #: Characters that end a piece of text; no phrase reaches over one.
 BREAKS = b".,;:!?\n\x0b\f\r"
-COMBINED_BYTES = 1 << 22
+COMBINED_BYTES = 1 << 24
 """Equal windows are combined within so much text before they are shuffled."""
 
 _IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
@@ -30,10 +30,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def _word_columns(max_words: int) -> list[str]:
-    return [f"word_{i}" for i in range(1, max_words + 1)]
-
-
 def _count_windows(groups: np.ndarray, data: np.ndarray, bounds: np.ndarray,
                    max_words: int) -> tuple[np.ndarray, list[pa.Array], np.ndarray]:
     """The different windows of some texts in alphabetical order: groups, words and counts."""
@@ -68,14 +64,14 @@ def _count_windows(groups: np.ndarray, data: np.ndarray, bounds: np.ndarray,
 
 
 def longest_windows(docs: DataFrame, text: str, group: Column, max_words: int) -> DataFrame:
-    """The windows of all texts: group, ``word_1`` and those that follow it, and n.
+    """The windows of all texts: group, start (all words but the last, with spaces), last and n.
 
     Words are in lower case (only A-Z change) and consist of anything but spaces,
-    tabs and ``BREAKS``. Columns after the end of a piece are null. Equal windows
-    are combined within a few megabytes of text, so a window may have many rows;
-    their order makes them compress well."""
-    names = _word_columns(max_words)
-    schema = ", ".join(["group string", *[f"{name} string" for name in names], "n bigint"])
+    tabs and ``BREAKS``. A window that reaches over the end of its piece has a
+    shorter start and a null as last word. Equal windows are combined within a few
+    megabytes of text, so a window may have many rows; their order makes them
+    compress well."""
+    space = pa.scalar(" ", pa.large_string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,30 +82,37 @@ def longest_windows(docs: DataFrame, text: str, group: Column, max_words: int) -
                 done += len(here)
                 found, words, n = _count_windows(here, data, bounds, max_words)
                 if len(n):
+                    start = pc.binary_join_element_wise(*words[:-1], space, null_handling="skip")
                     yield pa.RecordBatch.from_arrays(
                         [keys.dictionary.take(pa.array(found)).cast(pa.string()),
-                         *[w.cast(pa.string()) for w in words], pa.array(n)],
-                        names=["group", *names, "n"])
+                         start.cast(pa.string()), words[-1].cast(pa.string()), pa.array(n)],
+                        names=["group", "start", "last", "n"])
 
-    return docs.select(group.alias("group"), F.col(text).alias("text")).mapInArrow(count, schema)
+    return docs.select(group.alias("group"), F.col(text).alias("text")).mapInArrow(
+        count, "group string, start string, last string, n bigint")
 
 
 def phrase_counts(windows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """Occurrences of every phrase that has ``min_count`` or more: group, words, n.
 
     ``words`` is an array; the empty one has the number of all words of the group."""
-    names = _word_columns(max_words)
-    start = ["group", *names[:-1]]
     # All windows with the same start meet in one task, which sees the whole counts of both.
-    counted = windows.repartition(*start).groupBy(*start, names[-1]).agg(F.sum("n").alias("n"))
-    of_start = F.sum("n").over(Window.partitionBy(*start))
+    counted = windows.repartition("start", "group").groupBy("start", "group", "last").agg(
+        F.sum("n").alias("n"))
+    of_start = F.sum("n").over(Window.partitionBy(F.xxhash64("start"), "start", "group"))
     # What is rare only matters as part of the sums of shorter phrases.
-    common = counted.withColumn("_of_start", of_start).select(
-        "group", *names[:-2],
-        *[F.when(F.col("_of_start") >= min_count, F.col(c)).alias(c) for c in names[-2:-1]],
-        F.when(F.col("n") >= min_count, F.col(names[-1])).alias(names[-1]), "n")
-    sums = common.rollup("group", *names).agg(F.sum("n").alias("n"),
-                                              F.grouping_id().alias("_left_out"))
+    common = (counted.withColumn("_of_start", of_start)
+              .select("group", F.when(F.col("_of_start") >= min_count, F.col("start")).otherwise(
+                  F.nullif(F.substring_index("start", " ", max_words - 2), F.lit("")))
+                      .alias("start"),
+                  F.when(F.col("n") >= min_count, F.col("last")).alias("last"), "n")
+              .groupBy("group", "start", "last").agg(F.sum("n").alias("n")))
+    names = [f"word_{i}" for i in range(1, max_words + 1)]
+    words = F.split("start", " ")
+    sums = (common.select("group", *[F.get(words, F.lit(i)).alias(name)
+                                     for i, name in enumerate(names[:-1])],
+                          F.col("last").alias(names[-1]), "n")
+            .rollup("group", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("_left_out")))
     length = reduce(lambda rest, k: F.when(F.col("_left_out") == 2 ** (max_words - k) - 1, k)
                     .otherwise(rest), range(max_words + 1), F.lit(None))
     words = F.slice(F.array(*names), F.lit(1), F.col("_length"))
@@ -134,12 +137,14 @@ def collocations(docs: DataFrame, text: str = "text", group: Column | None = Non
     occurrences. All counts are exact and cover every text.
 
     Columns: group, rank, phrase, a, l, r, n (words of the group), score. Ties go
-    by more occurrences, then by the bytes of the phrase. A null text is empty;
-    repeated rows count each time; without rows there are no phrases.
+    by more occurrences, then by the bytes of the phrase. A null text is empty
+    and a null group is named ``und``; repeated rows count each time; without rows
+    there are no phrases.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "phrases")
-    windows = longest_windows(docs, text, F.lit("") if group is None else group, max_words)
+    named = F.coalesce(F.lit(None).cast("string") if group is None else group, F.lit("und"))
+    windows = longest_windows(docs, text, named, max_words)
     phrase_counts(windows, max_words, min_count).write.parquet(path)
     counts = spark.read.parquet(path)
     totals = counts.where(F.size("words") == 0).select("group", F.col("n").alias("total"))

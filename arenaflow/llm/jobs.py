@@ -112,5 +112,4 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 most telling phrases of two or three words in each language."""
     docs = read_table(spark, tables_dir, "documents", ["text", "lang"])
-    language = F.coalesce("lang", F.lit("und"))
-    return collocations.collocations(docs, group=language).withColumnRenamed("group", "lang")
+    return collocations.collocations(docs, group=F.col("lang")).withColumnRenamed("group", "lang")
