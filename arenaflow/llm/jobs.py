@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arenaflow.llm import (collocations, language_id, mixing, neighbours, packing, passages,
-                           quality, repetition, sharding, simhash, token_files)
+from arenaflow.llm import (collocations, conversation_trie, language_id, mixing, neighbours, packing,
+                           passages, quality, repetition, sharding, simhash, token_files)
 from arenaflow.llm.tokens import default_tokenizer
 from arenaflow.session import scratch_path
 from arenaflow.sources.tables import read_table
@@ -113,3 +113,14 @@ def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 most telling phrases of two or three words in each language."""
     docs = read_table(spark, tables_dir, "documents", ["text", "lang"])
     return collocations.collocations(docs, group=F.col("lang")).withColumnRenamed("group", "lang")
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which beginnings the conversations share, with what storing them once would save.
+
+    Each conversation begins with up to five turns of the first one of its hundred.
+    """
+    rows = read_table(spark, tables_dir, "conversations", ["conv_id", "turn", "role", "text"])
+    conv_id = F.col("conv_id")
+    return conversation_trie.conversation_trie(rows, conv_id - conv_id % 100, _part("conv_id", 6),
+                                               max_head=5)
