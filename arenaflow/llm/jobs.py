@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from arenaflow.llm import (collocations, conversation_trie, language_id, mixing, neighbours, packing,
-                           passages, quality, repetition, sharding, simhash, token_files)
+                           passages, quality, repetition, secrets, sharding, simhash, token_files)
 from arenaflow.llm.tokens import default_tokenizer
 from arenaflow.session import scratch_path
 from arenaflow.sources.tables import read_table
@@ -124,3 +124,28 @@ def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     conv_id = F.col("conv_id")
     return conversation_trie.conversation_trie(rows, conv_id - conv_id % 100, _part("conv_id", 6),
                                                max_head=5)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens.
+
+    The network learns from what the rules find in the same documents.
+    """
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    model = secrets.fit_secret_model(secrets.labelled_findings(docs))
+    found = docs.select("doc_id", secrets.secret_spans(model, F.col("text")).alias("spans"))
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+    learned = secrets.KINDS.index("learned")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        of_kind = F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != learned)), 256)
+        .alias("base_sha256"), joined(F.col("spans")).alias("spans"))
