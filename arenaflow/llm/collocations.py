@@ -21,9 +21,11 @@ from arenaflow.session import scratch_path
 
 #: Characters that end a piece of text; no phrase reaches over one.
 BREAKS = b".,;:!?\n\x0b\f\r"
-COMBINED_BYTES = 1 << 24
+COMBINED_BYTES = 1 << 23
 """Equal windows are combined within so much text before they are shuffled."""
 
+OUTPUT_ROWS = 1 << 16
+
 _IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
 _IN_WORD = ~_IS_BREAK & ~np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -38,18 +40,19 @@ def _count_windows(groups: np.ndarray, data: np.ndarray, bounds: np.ndarray,
     edge[bounds] = True
     starts = np.flatnonzero(inside & (edge[:-1] | np.concatenate(([True], ~inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | np.concatenate((~inside[1:], [True])))) + 1
-    text = np.searchsorted(bounds, starts, "right") - 1
-    piece = np.cumsum(_IS_BREAK[data])[starts] + text
+    text = (np.searchsorted(bounds, starts, "right") - 1).astype(np.int32)
+    piece = np.cumsum(_IS_BREAK[data], dtype=np.int32)[starts] + text
 
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)),
+    del starts, ends
+    words = pa.LargeStringArray.from_buffers(len(text), pa.py_buffer(offsets.astype(np.int64)),
                                              pa.py_buffer(_LOWER[data[inside]])).dictionary_encode()
     by_name = pc.array_sort_indices(words.dictionary).to_numpy()
-    rank = np.empty(len(by_name), np.int64)
+    rank = np.empty(len(by_name), np.int32)
     rank[by_name] = np.arange(1, len(by_name) + 1)
     columns = [groups[text], rank[words.indices.to_numpy()]]
     for i in range(1, max_words):
-        column = np.zeros(len(starts), np.int64)
+        column = np.zeros(len(text), np.int32)
         column[:-i] = np.where(piece[i:] == piece[:-i], columns[1][i:], 0)
         columns.append(column)
 
@@ -64,13 +67,12 @@ def _count_windows(groups: np.ndarray, data: np.ndarray, bounds: np.ndarray,
 
 
 def longest_windows(docs: DataFrame, text: str, group: Column, max_words: int) -> DataFrame:
-    """The windows of all texts: group, start (all words but the last, with spaces), last and n.
+    """The windows of all texts: group, window (its words with spaces between them) and n.
 
     Words are in lower case (only A-Z change) and consist of anything but spaces,
-    tabs and ``BREAKS``. A window that reaches over the end of its piece has a
-    shorter start and a null as last word. Equal windows are combined within a few
-    megabytes of text, so a window may have many rows; their order makes them
-    compress well."""
+    tabs and ``BREAKS``. A window that reaches over the end of its piece has fewer
+    words. Equal windows are combined within a few megabytes of text, so a window may
+    have many rows; their order makes them compress well."""
     space = pa.scalar(" ", pa.large_string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,15 +83,17 @@ def longest_windows(docs: DataFrame, text: str, group: Column, max_words: int) -
                 here = groups[done:done + len(bounds) - 1]
                 done += len(here)
                 found, words, n = _count_windows(here, data, bounds, max_words)
-                if len(n):
-                    start = pc.binary_join_element_wise(*words[:-1], space, null_handling="skip")
+                for i in range(0, len(n), OUTPUT_ROWS):
+                    rows = slice(i, i + OUTPUT_ROWS)
+                    window = pc.binary_join_element_wise(*[w[rows] for w in words], space,
+                                                         null_handling="skip")
                     yield pa.RecordBatch.from_arrays(
-                        [keys.dictionary.take(pa.array(found)).cast(pa.string()),
-                         start.cast(pa.string()), words[-1].cast(pa.string()), pa.array(n)],
-                        names=["group", "start", "last", "n"])
+                        [keys.dictionary.take(pa.array(found[rows])).cast(pa.string()),
+                         window.cast(pa.string()), pa.array(n[rows])],
+                        names=["group", "window", "n"])
 
     return docs.select(group.alias("group"), F.col(text).alias("text")).mapInArrow(
-        count, "group string, start string, last string, n bigint")
+        count, "group string, window string, n bigint")
 
 
 def phrase_counts(windows: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -97,21 +101,21 @@ def phrase_counts(windows: DataFrame, max_words: int, min_count: int) -> DataFra
 
     ``words`` is an array; the empty one has the number of all words of the group."""
     # All windows with the same start meet in one task, which sees the whole counts of both.
-    counted = windows.repartition("start", "group").groupBy("start", "group", "last").agg(
-        F.sum("n").alias("n"))
-    of_start = F.sum("n").over(Window.partitionBy(F.xxhash64("start"), "start", "group"))
+    start = F.substring_index("window", " ", max_words - 1)
+    counted = windows.repartition(start, "group").groupBy(
+        start.alias("start"), "group", "window").agg(F.sum("n").alias("n"))
+    of_start = F.sum("n").over(Window.partitionBy("start", "group"))
     # What is rare only matters as part of the sums of shorter phrases.
     common = (counted.withColumn("_of_start", of_start)
-              .select("group", F.when(F.col("_of_start") >= min_count, F.col("start")).otherwise(
-                  F.nullif(F.substring_index("start", " ", max_words - 2), F.lit("")))
-                      .alias("start"),
-                  F.when(F.col("n") >= min_count, F.col("last")).alias("last"), "n")
-              .groupBy("group", "start", "last").agg(F.sum("n").alias("n")))
+              .select("group", "n", F.when(F.col("n") >= min_count, F.col("window"))
+                      .when(F.col("_of_start") >= min_count, F.col("start"))
+                      .otherwise(F.nullif(F.substring_index("start", " ", max_words - 2), F.lit("")))
+                      .alias("window"))
+              .groupBy("group", "window").agg(F.sum("n").alias("n")))
     names = [f"word_{i}" for i in range(1, max_words + 1)]
-    words = F.split("start", " ")
-    sums = (common.select("group", *[F.get(words, F.lit(i)).alias(name)
-                                     for i, name in enumerate(names[:-1])],
-                          F.col("last").alias(names[-1]), "n")
+    words = F.split("window", " ")
+    sums = (common.select("group", "n", *[F.get(words, F.lit(i)).alias(name)
+                                          for i, name in enumerate(names)])
             .rollup("group", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("_left_out")))
     length = reduce(lambda rest, k: F.when(F.col("_left_out") == 2 ** (max_words - k) - 1, k)
                     .otherwise(rest), range(max_words + 1), F.lit(None))
