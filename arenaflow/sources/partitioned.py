@@ -22,6 +22,14 @@ def fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of visible files directly in ``folder``; 0 if it doesn't exist."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return 0
+    return sum(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds at least one visible data file below it.
 
