@@ -16,10 +16,17 @@ def _part(key: str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
+def _first(df: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, then all others."""
+    return df.select(*columns, *[c for c in df.columns if c not in columns])
+
+
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat themselves too much, with the counts behind each verdict."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return repetition.with_repetition_verdict(docs).drop("text")
+    judged = repetition.with_repetition_verdict(docs).drop("text")
+    return _first(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                  "n_repeat_words", "base_failed", "kept")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +63,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sources weigh 5, 2 and 1 in turn; none is repeated more than three times.
     """
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"])
-    return mixing.mix_sources(docs, [5, 2, 1]).drop("text")
+    mixed = mixing.mix_sources(docs, [5, 2, 1]).drop("text")
+    return _first(mixed, "doc_id", "size", "source_size", "target", "taken")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
