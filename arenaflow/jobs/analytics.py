@@ -8,13 +8,18 @@ and parsed once per job.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenaflow.functions.times import utc_instant
 from arenaflow.operators import (
-    approx, cleaning, metrics, player_play, reconcile, strength, team_play,
+    approx, cleaning, metrics, player_play, reconcile, restated, strength, team_play,
 )
+from arenaflow.session import scratch_path
 from arenaflow.sources import tables
+from arenaflow.sources.payloads import match_documents
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +198,21 @@ def reconcile_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match id listed or landed and the check at which it was lost, if any."""
     return reconcile.reconcile_matches(tables.match_refs(spark, tables_dir, ["match_id"]),
                                        tables.payloads(spark, tables_dir, ["match_id", "payload"]))
+
+
+def restated_champion_figures(spark: SparkSession, tables_dir: str,
+                              published: date = date(2026, 3, 1)) -> DataFrame:
+    """Daily champion figures published at the start of a day (UTC) that late landings changed.
+
+    Bodies are parsed once; both builds read the parsed documents."""
+    path = scratch_path(spark, "restated")
+    match_documents(tables.payloads(spark, tables_dir, ["landed_at", "payload"]),
+                    keep=["landed_at"]).write.parquet(path)
+    parsed = spark.read.parquet(path)
+
+    def gold(documents: DataFrame) -> DataFrame:
+        return metrics.gold_champion_performance(cleaning.participants_of(
+            cleaning.decide(cleaning.silver_documents_of_parsed(documents))))
+
+    in_time = F.col("landed_at") < utc_instant(f"{published.isoformat()}T00:00:00Z")
+    return restated.restated_figures(gold(parsed.filter(in_time)), gold(parsed), published)
