@@ -284,7 +284,8 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         at = np.minimum(np.searchsorted(twice, hashes), max(0, len(twice) - 1))
         shared = twice[at] == hashes if len(twice) else np.zeros(len(hashes), bool)
-        parts = [(i, _binary(codes[shared][p])) for i, p in _pieces(source[shared], len(group))]
+        codes = codes[shared]
+        parts = [(i, _binary(codes[p])) for i, p in _pieces(source[shared], len(group))]
         return pa.table({"chunk": group["chunk"].take(pa.array([i for i, _ in parts], pa.int64())),
                          "codes": pa.array([c for _, c in parts], pa.binary())})
 
@@ -339,8 +340,8 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
                                context[np.concatenate(anchors) + first_string[source]],
                                np.concatenate(_arrays(group["keys"], np.int64)))
         hit = found > 0
-        places = np.concatenate(_arrays(group["places"], np.uint32))[hit]
-        parts = [(i, _binary(places[p]), _binary(found[hit][p]))
+        places, found = np.concatenate(_arrays(group["places"], np.uint32))[hit], found[hit]
+        parts = [(i, _binary(places[p]), _binary(found[p]))
                  for i, p in _pieces(source[hit], len(group))]
         return pa.table({"chunk": group["chunk"].take(pa.array([p[0] for p in parts], pa.int64())),
                          "places": pa.array([p[1] for p in parts], pa.binary()),
