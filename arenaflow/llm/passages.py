@@ -5,18 +5,20 @@ not needed to find the repeated ones: each passage holds an *anchor*, the place
 where the hash of ``ANCHOR`` bytes is smallest, and it is the same place in every
 copy. So the work is done in three shuffles:
 
-1. Hashes of all anchors are counted; an anchor that occurs in one document only
-   cannot be part of a repeat.
+1. Each chunk of documents sends every hash of its anchors once; an anchor that
+   occurs in one document only cannot be part of a repeat.
 2. The suffixes that begin at the other anchors, with what precedes them, are
-   sorted within each chunk of documents, front-coded (each as the length of the
+   sorted within each chunk, front-coded (each as the length of the
    prefix it shares with the one before it, and the rest) and sent to ranges.
+   Of equal ones only those with the chunk's smallest key go there: all others
+   repeat them, which the chunk knows by itself.
    There a loser tree merges the sorted runs. It knows the shared prefix of every
    pair it looks at and compares only what follows.
 3. The lengths of the shared prefixes show which passages around an anchor occur
    in a document with a smaller key; these go back to their documents.
 
-Texts are shuffled once, by chunk, and are never gathered by content, so a passage
-or text that very many documents hold costs a few bytes for each place. The steps
+Texts are shuffled once, by chunk, and are never gathered by content. A passage or
+text that very many documents hold comes to a range once for each chunk. The steps
 refer to places in a chunk. Spark may deliver its rows in another order each time,
 so they are numbered and written first, and every step sorts them by number.
 """
@@ -38,13 +40,14 @@ ANCHOR = 20
 BEFORE = PASSAGE - ANCHOR
 """An anchor stands at most so many bytes after the start of its passage."""
 WIDTH = PASSAGE + BEFORE
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 22
 RANGE_BYTES = 8 << 20
 """There is a range of suffixes for about every so many bytes of text."""
 PASSAGES_PER_RANGE = 50
 """The ranges are cut as estimated from about so many passages for each."""
 
-_ORDINAL_BITS = np.uint64(20)
+_BUCKET_BITS = np.uint64(20)
+_CODE_BITS = np.uint64(64) - _BUCKET_BITS
 _LAST = np.iinfo(np.int64).max
 
 
@@ -70,9 +73,33 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return places[inside], text[inside], hashes[places[inside]]
 
 
-def _codes(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """An anchor's hash, but for the low bits that choose its bucket, and its text."""
-    return hashes >> _ORDINAL_BITS << _ORDINAL_BITS | text.astype(np.uint64)
+def anchor_codes_by_bucket(text: np.ndarray, hashes: np.ndarray, n_buckets: int
+                           ) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and code of each distinct anchor hash, sorted.
+
+    The low bits of a hash choose its bucket, the others are its code. The code's
+    lowest bit is added: it says whether several texts hold the anchor.
+    """
+    bucket = (hashes & ((np.uint64(1) << _BUCKET_BITS) - np.uint64(1))) % np.uint64(n_buckets)
+    both = bucket << _CODE_BITS | hashes >> _BUCKET_BITS
+    order = np.argsort(both, kind="stable")
+    both, text = both[order], text[order]
+    new = np.ones(len(both) + 1, bool)
+    new[1:-1] = both[1:] != both[:-1]
+    edges = np.flatnonzero(new)
+    first, last = edges[:-1], edges[1:] - 1
+    code = both[first] & ((np.uint64(1) << _CODE_BITS) - np.uint64(1))
+    return ((both[first] >> _CODE_BITS).astype(np.int64),
+            code << np.uint64(1) | (text[first] != text[last]).astype(np.uint64))
+
+
+def _steps(codes: np.ndarray) -> bytes:
+    """Sorted codes as their differences, which are small."""
+    return _binary(np.diff(codes, prepend=np.uint64(0)))
+
+
+def _from_steps(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(steps, dtype=np.uint64) for steps in _arrays(column, np.uint64)]
 
 
 def _whole(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +206,20 @@ def merge_runs(strings: list[bytes], shared: list[int], ends: list[int], width:
     return order, prefixes
 
 
+def _is_whole(strings: np.ndarray, before: int) -> np.ndarray:
+    """Whether the passage that begins ``before`` bytes before the anchor lies in the text."""
+    whole = strings[:, PASSAGE - before - 1] > 0
+    return whole & (strings[:, PASSAGE + before - 1] > 0) if before else whole
+
+
+def whole_passages(strings: np.ndarray) -> np.ndarray:
+    """The passages around each anchor that its text holds, one bit for each as below."""
+    found = np.zeros(len(strings), np.uint32)
+    for before in range(BEFORE + 1):
+        found |= _is_whole(strings, before).astype(np.uint32) << np.uint32(before)
+    return found
+
+
 def repeats_around(strings: np.ndarray, prefixes: np.ndarray, context: np.ndarray,
                    keys: np.ndarray) -> np.ndarray:
     """Which passages around each anchor also occur under a smaller key.
@@ -199,9 +240,7 @@ def repeats_around(strings: np.ndarray, prefixes: np.ndarray, context: np.ndarra
     found = np.zeros(len(keys), np.uint32)
     for before in range(BEFORE + 1):
         after = PASSAGE - before
-        whole = strings[:, after - 1] > 0
-        if before:
-            whole &= strings[:, PASSAGE + before - 1] > 0
+        whole = _is_whole(strings, before)
         same = (np.cumsum(prefixes < after) * (len(left) + 1)
                 + np.cumsum(left_prefixes < before)[left_rank])[whole]
         groups, group = np.unique(same, return_inverse=True)
@@ -267,25 +306,23 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
     def anchor_codes(group: pa.Table) -> pa.Table:
         _, data, bounds = in_order(group)
         _, of_text, hashes = find_anchors(data, bounds)
-        bucket = (hashes & ((np.uint64(1) << _ORDINAL_BITS) - np.uint64(1))) % np.uint64(n_ranges)
-        order = np.argsort(bucket, kind="stable")
-        codes, bucket = _codes(of_text, hashes)[order], bucket[order]
-        parts = [(b, _binary(np.unique(codes[at]))) for b, at in _pieces(bucket, n_ranges)]
+        bucket, codes = anchor_codes_by_bucket(of_text, hashes, n_ranges)
+        parts = [(b, _steps(codes[at])) for b, at in _pieces(bucket, n_ranges)]
         return pa.table({"bucket": pa.array([b for b, _ in parts], pa.int32()),
                          "chunk": pa.array([group["chunk"][0].as_py()] * len(parts), pa.int32()),
                          "codes": pa.array([c for _, c in parts], pa.binary())})
 
     def shared_codes(group: pa.Table) -> pa.Table:
-        codes = _arrays(group["codes"], np.uint64)
+        codes = _from_steps(group["codes"])
         source = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         codes = np.concatenate(codes)
-        hashes = codes >> _ORDINAL_BITS
-        ordered = np.sort(hashes)
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        at = np.minimum(np.searchsorted(twice, hashes), max(0, len(twice) - 1))
-        shared = twice[at] == hashes if len(twice) else np.zeros(len(hashes), bool)
+        shared = (codes & np.uint64(1)) > 0
+        codes >>= np.uint64(1)
+        order = np.argsort(codes)
+        same = np.flatnonzero(codes[order[1:]] == codes[order[:-1]])
+        shared[order[same]] = shared[order[same + 1]] = True
         codes = codes[shared]
-        parts = [(i, _binary(codes[p])) for i, p in _pieces(source[shared], len(group))]
+        parts = [(i, _steps(codes[p])) for i, p in _pieces(source[shared], len(group))]
         return pa.table({"chunk": group["chunk"].take(pa.array([i for i, _ in parts], pa.int64())),
                          "codes": pa.array([c for _, c in parts], pa.binary())})
 
@@ -293,8 +330,9 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
         out: dict[str, list] = {name: [] for name in _RUN}
         if len(group) and len(codes):
             group, data, bounds = in_order(group)
+            chunk = group["chunk"][0].as_py()
             places, of_text, hashes = find_anchors(data, bounds)
-            wanted = np.isin(_codes(of_text, hashes), np.concatenate(_arrays(codes["codes"], np.uint64)))
+            wanted = np.isin(hashes >> _BUCKET_BITS, np.concatenate(_from_steps(codes["codes"])))
             places, of_text = places[wanted], of_text[wanted]
             strings = np.zeros((len(places), WIDTH), np.uint8)
             for column in range(WIDTH):
@@ -306,19 +344,31 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
             string, places, keys = string[order], places[order], group["key"].to_numpy()[of_text[order]]
             to = np.searchsorted(limits, distinct.astype(f"S{ANCHOR}"), "right")
             distinct = np.frombuffer(distinct.tobytes(), np.uint8).reshape(-1, WIDTH)
+            least = np.full(len(distinct), _LAST)
+            np.minimum.at(least, string, keys)
+            later = keys > least[string]
+            if later.any():
+                found = whole_passages(distinct)[string[later]]
+                for name, value in zip(_RUN, (-1 - chunk, chunk, b"", b"", b"",
+                                              _binary(places[later].astype(np.uint32)), b"",
+                                              _binary(found))):
+                    out[name].append(value)
+            string, places, keys = string[~later], places[~later], keys[~later]
             for number, part in _pieces(to, len(limits) + 1):
                 shared, rest = front_code(distinct[part])
                 here = slice(*np.searchsorted(string, [part.start, part.stop]))
                 for name, value in zip(_RUN, (
-                        number, group["chunk"][0].as_py(), _binary(shared),
+                        number, chunk, _binary(shared),
                         pa.compress(rest.tobytes(), "zstd", asbytes=True),
                         _binary((string[here] - part.start).astype(np.uint32)),
-                        _binary(places[here].astype(np.uint32)), _binary(keys[here]))):
+                        _binary(places[here].astype(np.uint32)), _binary(keys[here]), b"")):
                     out[name].append(value)
         return pa.table({name: pa.array(values, pa.int32() if i < 2 else pa.binary())
                          for i, (name, values) in enumerate(out.items())})
 
     def merged(group: pa.Table) -> pa.Table:
+        if group["range"][0].as_py() < 0:  # what a chunk found by itself
+            return group.select(["chunk", "places", "found"])
         runs = _arrays(group["shared"], np.uint8)
         shared = np.concatenate(runs)
         rest = [pa.decompress(value.as_buffer(), WIDTH * len(run) - int(run.sum(dtype=np.int64)), "zstd")
@@ -385,13 +435,13 @@ def _cut_rows(docs: DataFrame, key: str, text: str, whole_characters: bool) -> D
              .groupBy("bucket").applyInArrow(shared_codes, "chunk int, codes binary"))
     runs = by_chunk.cogroup(codes.groupBy("chunk")).applyInArrow(
         sorted_runs, "range int, chunk int, shared binary, rest binary, string binary, "
-                     "places binary, keys binary")
+                     "places binary, keys binary, found binary")
     repeats = runs.groupBy("range").applyInArrow(merged, "chunk int, places binary, found binary")
     return (by_chunk.cogroup(repeats.groupBy("chunk"))
             .applyInArrow(cut, f"row {row_type}, spans array<struct<start:long,end:long>>, kept binary"))
 
 
-_RUN = ["range", "chunk", "shared", "rest", "string", "places", "keys"]
+_RUN = ["range", "chunk", "shared", "rest", "string", "places", "keys", "found"]
 
 
 def _anchor_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from arenaflow.llm import passages
 from arenaflow.llm.passages import (PASSAGE, front_code, front_decode, merge_runs,
                                     with_repeated_passages, without_repeated_passages)
 
@@ -62,6 +63,32 @@ def test_spans_and_rest_equal_a_plain_search(spark):
     assert sorted(found, key=repr) == sorted(plain_cut(rows), key=repr)
 
 
+@pytest.mark.parametrize("chunk_bytes", [300, 3000])
+def test_many_chunks_find_the_same(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(passages, "CHUNK_BYTES", chunk_bytes)
+    test_spans_and_rest_equal_a_plain_search(spark)
+
+
+def test_a_passage_of_many_texts_comes_to_a_range_once_for_each_chunk(spark, monkeypatch):
+    text = "".join(random.Random(2).choices("abcdefgh", k=90))
+    sent = spark.sparkContext.accumulator(0)
+    apply = GroupedData.applyInArrow
+
+    def counting(f):
+        def counted(group):
+            if "keys" in group.column_names:
+                sent.add(sum(len(keys.as_py()) // 8 for keys in group["keys"]))
+            return f(group)
+        return counted
+
+    monkeypatch.setattr(GroupedData, "applyInArrow",
+                        lambda self, f, schema: apply(self, counting(f), schema))
+    docs = spark.createDataFrame([(i, text, "x", "y") for i in range(500)], SCHEMA)
+    cut = [r.doc_id for r in with_repeated_passages(docs).where("length(kept) = 0").collect()]
+    assert sorted(cut) == list(range(1, 500))
+    assert 0 < sent.value < 90
+
+
 def test_rows_of_a_group_may_come_in_any_order(spark, monkeypatch):
     def mixed(group):
         return group.take(np.random.default_rng().permutation(len(group)))
