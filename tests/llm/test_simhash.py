@@ -6,6 +6,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from arenaflow.llm.components import connected_components
 from arenaflow.llm.simhash import near_duplicate_classes, near_fingerprints, without_near_duplicates
@@ -75,6 +76,14 @@ def test_every_near_pair_comes_out_once(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_the_index_of_fingerprints_is_never_broadcast(spark):
+    # it has 64 rows for each fingerprint, which Spark's estimate of its size leaves out
+    pairs = near_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_null_keys_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b", "", ""), (None, "a b", "", ""), (4, "c", "", "")],
                                  SCHEMA)
