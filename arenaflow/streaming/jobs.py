@@ -115,7 +115,8 @@ def discover_and_land(stream: DataFrame, payloads: DataFrame, partials_root: str
     """As match lists arrive, record each id's first sighting and land every
     newly seen id once, with the body of its earliest landed payload row.
 
-    A batch fails when a new id has no payload row."""
+    Ids and times decide which landings are stored; only then are bodies read, once
+    per batch. A batch fails when a new id has no payload row."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = batch.groupBy("match_id").agg(
@@ -125,10 +126,11 @@ def discover_and_land(stream: DataFrame, payloads: DataFrame, partials_root: str
         stored = landing.read_store(spark, store_path)
         if stored is not None:
             ids = ids.join(stored.select("match_id"), "match_id", "left_anti")
-        ids = ids.withColumn("first_seen", F.lit(0))
-        attached = ingest.attach_payloads(ids, payloads)
-        ingest.require_payloads(attached)
-        landing.land_create_only(spark, attached.select(*landing.STORE_COLUMNS), store_path)
+        landings = ingest.rows_of_ids(payloads.select("match_id", "run_id", "landed_at"), ids)
+        found = landings.select("match_id").distinct().withColumn("found", F.lit(True))
+        ingest.require_payloads(ids.join(found, "match_id", "left")
+                                .withColumn("found", F.coalesce("found", F.lit(False))))
+        landing.land_create_only(spark, landings, store_path, bodies=payloads)
     return _run(stream, handle, checkpoint, "discover_and_land")
 
 

@@ -98,6 +98,26 @@ def test_create_only_store_never_rewrites(spark, scratch_dir):
     assert rows["NA1_1"].payload == "{}" and rows["NA1_2"].payload == ""
 
 
+def test_bodies_of_new_landings_are_shuffled_once_and_others_left(spark, scratch_dir):
+    rows = spark.createDataFrame([
+        ("NA1_1", "b", "r1", datetime(2026, 1, 1)), ("NA1_1", "a", "r1", datetime(2026, 1, 1)),
+        ("NA1_1", "late", "r2", datetime(2026, 1, 3)), (None, "no id", None, None),
+        ("NA1_2", "other", "r1", datetime(2026, 1, 2))], STORE_DDL)
+    wanted = rows.select("match_id", "landed_at", "run_id").where(
+        "match_id is null or payload in ('a', 'b')")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = landing.with_bodies(wanted, rows, ["payload"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.match_id, r.payload) for r in found.collect()} == {("NA1_1", "a"),
+                                                                      (None, "no id")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    after_join, before_join = plan.split("SortMergeJoin", 1)
+    assert "Exchange" not in after_join and "BroadcastHashJoin" in before_join
+
+
 def test_land_by_run_appends(spark, scratch_dir):
     root = os.path.join(scratch_dir, "by-run")
     rows = spark.createDataFrame([("NA1_1", "{}", date(2026, 1, 1), "r1")],
