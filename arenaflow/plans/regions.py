@@ -7,7 +7,8 @@ uploaded a match if the stored body is its own. They can therefore be written
 again after a stop between the two steps and come out the same.
 
 Manifests are create-only too. They lie apart from the bodies, one JSON record
-per run, routing and platform, in folders named by these keys.
+per run, routing and platform, in folders named by routing and platform: their
+number stays the same however many runs there are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from arenaflow.sinks import landing
 from arenaflow.sources.partitioned import has_data_files
 
 MANIFEST_KEYS = ["run_id", "routing", "platform"]
+MANIFEST_FOLDERS = ["routing", "platform"]
 MANIFEST_SCHEMA = ("run_id string, routing string, platform string, unique_match_count bigint, "
                    "uploaded_new bigint, skipped_existing bigint")
 
@@ -65,7 +67,8 @@ def write_manifests(manifests: DataFrame, root: str) -> tuple[int, int]:
     new = checked.filter(F.col("exists").isNull()).drop("exists")
     total, written = checked.count(), new.count()
     if written:
-        new.write.mode("append").partitionBy(*MANIFEST_KEYS).json(root)
+        (new.hint("rebalance", *MANIFEST_FOLDERS)
+         .write.mode("append").partitionBy(*MANIFEST_FOLDERS).json(root))
     return written, total - written
 
 

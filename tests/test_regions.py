@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -66,3 +67,12 @@ def test_no_rows(spark, scratch_dir):
     result = regions.ingest_regions(spark, rows, f"{scratch_dir}/a", f"{scratch_dir}/b")
     assert result.manifests_written == 0
     assert regions.read_manifests(spark, f"{scratch_dir}/b").count() == 0
+
+
+def test_folders_of_manifests_do_not_grow_with_the_runs(spark, scratch_dir):
+    rows = landed(spark, *[(f"r{i}", "KR", f"KR_{i}", i, "{}") for i in range(40)])
+    _, manifests, _ = ingest(spark, rows, scratch_dir)
+    assert manifests == {(f"r{i}", "KR"): (1, 1, 0) for i in range(40)}
+    folders = [d for d, _, files in os.walk(f"{scratch_dir}/manifests")
+               if any(f.endswith(".json") for f in files)]
+    assert [os.path.relpath(d, scratch_dir) for d in folders] == ["manifests/routing=asia/platform=KR"]
