@@ -128,6 +128,27 @@ def test_land_by_run_appends(spark, scratch_dir):
     assert sorted(r.run_id for r in back) == ["r1", "r2"]
 
 
+def test_runs_keep_one_file_each_when_the_batch_is_large(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "by-run")
+    # each of 40 runs has a row in each of 8 input partitions; a batch is large beyond 64 KB here
+    rows = spark.range(0, 320, 1, 8).select(
+        F.concat(F.lit("NA1_"), "id").alias("match_id"),
+        F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(60)),
+                                    lambda i: F.sha2(F.concat_ws("-", "id", i), 256))).alias("payload"),
+        F.lit(date(2026, 1, 1)).alias("ingest_date"),
+        F.concat(F.lit("r"), F.col("id") % 40).alias("run_id"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64KB")
+    try:
+        landing.land_by_run(rows, root)
+    finally:
+        spark.conf.unset(size)
+    files = [name for _, _, names in os.walk(root) for name in names if name.endswith(".parquet")]
+    back = landing.read_by_run(spark, root)
+    assert len(files) == 40
+    assert back.count() == 320 and back.exceptAll(rows.select(back.columns)).isEmpty()
+
+
 def test_manifest_is_create_only(spark, scratch_dir):
     from arenaflow.schemas import MANIFEST_SCHEMA
     row = [("R1", "2026-05-01T00:00:00+00:00", "2026-05-01T00:00:01+00:00", ["NA1_1"], 1, 1, 0)]
