@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from arenaflow.llm.quality import fit_quality_model, quality_score
+from arenaflow.llm.quality import fit, fit_quality_model, quality_score
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -59,3 +60,16 @@ def test_without_labels_every_score_is_the_same(spark):
     score = quality_score(fit_quality_model(docs, marks), F.col("text"))
     assert [round(r[0], 6) for r in docs.select(score).collect()] == [0.5, 0.5]
     assert docs.limit(0).select(score).collect() == []
+
+
+def test_fitting_keeps_little_more_than_the_features():
+    rng = random.Random(5)
+    # Random letters, made up for the test.
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for _ in range(200)]
+    tracemalloc.start()
+    try:
+        fit(texts, np.arange(200) % 2 == 0, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 110e6

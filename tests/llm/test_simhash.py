@@ -105,6 +105,28 @@ def test_components_of_chains_and_stars(spark):
     assert len(found) == len(nodes)
 
 
+def test_passes_over_few_links_have_few_tasks(spark):
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in held}
+    context = spark.sparkContext
+    links = spark.createDataFrame([(i, i + 1) for i in range(12)], "a long, b long").coalesce(1)
+    try:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("few links", "components of a short chain")
+        found = connected_components(links).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(13)}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few links")
+              for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert 0 < tasks < 1500
+
+
 def test_different_texts_stay_whatever_their_keys(spark):
     texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("ash", "birch", "cedar", "elm")]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]),
